@@ -12,13 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlens.operators import cells as C
 from starlens.operators import cleaning as K
+from starlens.operators import crawl as R
+from starlens.operators import ingest as I
+from starlens.operators import merge as G
 from starlens.operators import sketches as S
 from starlens.operators import summary as M
 from starlens.operators import topics as P
 from starlens.operators import topk as T
 from starlens.operators import trends as W
+from starlens.operators import writelog as L
 from starlens.plans import views as V
-from starlens.sources import tables
+from starlens.session import scratch_path
+from starlens.sources import search, tables
+from starlens.sources.store import write_new_table
 
 
 def _repos(spark: SparkSession, root: str) -> DataFrame:
@@ -195,3 +201,80 @@ def view_market_share(spark: SparkSession, root: str) -> DataFrame:
 
 def view_top_repos(spark: SparkSession, root: str) -> DataFrame:
     return V.view_top_repos(_repos(spark, root))
+
+
+# Write log -------------------------------------------------------------------
+
+def dedupe_writes(spark: SparkSession, root: str) -> DataFrame:
+    return L.dedupe_writes(tables.repo_writes(spark, root))
+
+
+def latest_write_per_repo(spark: SparkSession, root: str) -> DataFrame:
+    return L.latest_write_per_repo(tables.repo_writes(spark, root))
+
+
+def star_gains(spark: SparkSession, root: str) -> DataFrame:
+    return L.star_gains(tables.repo_writes(spark, root))
+
+
+def stale_writes(spark: SparkSession, root: str) -> DataFrame:
+    return L.stale_writes(tables.repo_writes(spark, root))
+
+
+def upsert_repos(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the write log into the snapshot and write the merged table to
+    a new folder (``out``, or a fresh folder under the checkpoint root)."""
+    merged = G.upsert_writes(_repos(spark, root), tables.repo_writes(spark, root))
+    target = out or scratch_path(spark, "repos-upserted")
+    return write_new_table(merged, target, inputs=[root])
+
+
+# Landed search pages ---------------------------------------------------------
+
+def scan_search_pages(spark: SparkSession, root: str) -> DataFrame:
+    return search.scan_search_pages(tables.search_pages(spark, root))
+
+
+def normalize_compact(spark: SparkSession, root: str) -> DataFrame:
+    return I.normalize_compact(tables.search_pages(spark, root))
+
+
+def normalize_extended(spark: SparkSession, root: str) -> DataFrame:
+    return I.normalize_extended(tables.search_pages(spark, root))
+
+
+def fetcher_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Upsert the fetcher's landed items into the snapshot; the result is
+    written to a new folder and read back."""
+    table = I.fetcher_ingest(_repos(spark, root), tables.search_pages(spark, root))
+    return write_new_table(table, out or scratch_path(spark, "repos-fetched"), inputs=[root])
+
+
+def collector_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build the extended table from the collector's landed items."""
+    table = I.collector_ingest(tables.search_pages(spark, root))
+    return write_new_table(table, out or scratch_path(spark, "repos-collected"), inputs=[root])
+
+
+def filter_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return I.filter_cohorts(_repos(spark, root), tables.crawl_plan(spark, root))
+
+
+def ingest_tally(spark: SparkSession, root: str) -> DataFrame:
+    return I.ingest_tally(tables.search_pages(spark, root), tables.crawl_plan(spark, root))
+
+
+def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return R.crawl_coverage(tables.search_pages(spark, root), tables.crawl_plan(spark, root))
+
+
+def page_retries(spark: SparkSession, root: str) -> DataFrame:
+    return R.page_retries(tables.search_pages(spark, root))
+
+
+def language_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return R.language_mismatch(tables.search_pages(spark, root))
+
+
+def consumed_pages(spark: SparkSession, root: str) -> DataFrame:
+    return R.consumed_pages(tables.search_pages(spark, root), tables.crawl_plan(spark, root))
