@@ -9,6 +9,7 @@ friends.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlens.operators import cells as C
 from starlens.operators import cleaning as K
@@ -23,7 +24,7 @@ from starlens.operators import trends as W
 from starlens.operators import writelog as L
 from starlens.plans import views as V
 from starlens.session import scratch_path
-from starlens.sources import search, tables
+from starlens.sources import ndjson, search, tables
 from starlens.sources.store import write_new_table
 
 
@@ -278,3 +279,36 @@ def language_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def consumed_pages(spark: SparkSession, root: str) -> DataFrame:
     return R.consumed_pages(tables.search_pages(spark, root), tables.crawl_plan(spark, root))
+
+
+# NDJSON exports --------------------------------------------------------------
+
+def scan_repos(spark: SparkSession, root: str) -> DataFrame:
+    return ndjson.scan_repos(tables.snapshot_lines(spark, root))
+
+
+def scan_repos_tolerant(spark: SparkSession, root: str) -> DataFrame:
+    return ndjson.scan_repos_tolerant(tables.snapshot_lines(spark, root))
+
+
+def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    return ndjson.malformed_lines(tables.snapshot_lines(spark, root))
+
+
+def snapshot_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the landed export lines into a typed table (written to a new
+    folder, with the quarantined lines beside it) and return the table."""
+    lines = tables.snapshot_lines(spark, root)
+    target = out or scratch_path(spark, "snapshot-load")
+    write_new_table(ndjson.malformed_lines(lines), f"{target}/quarantine", inputs=[root])
+    return write_new_table(ndjson.snapshot_load(lines), f"{target}/repos", inputs=[root])
+
+
+def snapshot_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the snapshot as NDJSON part files and return what was written,
+    read back from the files, as ``(id, line)``."""
+    target = out or scratch_path(spark, "snapshot-export")
+    ndjson.write_export(_repos(spark, root), target)
+    written = spark.read.text(target)
+    return written.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"),
+                          F.col("value").alias("line"))
