@@ -22,6 +22,7 @@ from starlens.operators import topics as P
 from starlens.operators import topk as T
 from starlens.operators import trends as W
 from starlens.operators import writelog as L
+from starlens.plans import publish
 from starlens.plans import views as V
 from starlens.session import scratch_path
 from starlens.sources import ndjson, search, tables
@@ -312,3 +313,23 @@ def snapshot_export(spark: SparkSession, root: str, out: str | None = None) -> D
     written = spark.read.text(target)
     return written.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"),
                           F.col("value").alias("line"))
+
+
+# Publishing ------------------------------------------------------------------
+
+def report_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the default-profile datasets; returns their row counts."""
+    return publish.publish_reports(_repos(spark, root), out or scratch_path(spark, "published"), K.REPORT)
+
+
+def report_publish_strict(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the strict-profile datasets; returns their row counts."""
+    return publish.publish_reports(_repos(spark, root), out or scratch_path(spark, "published-strict"),
+                                   K.STRICT)
+
+
+def ingest_and_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fetcher ingest into a new table folder, then publish from it."""
+    target = out or scratch_path(spark, "ingest-and-publish")
+    return publish.ingest_and_publish(_repos(spark, root), tables.search_pages(spark, root),
+                                      f"{target}/repos", f"{target}/published", inputs=(root,))
