@@ -133,3 +133,14 @@ SELECT write_id, id, written_at, newer_seen_at FROM (
   FROM {_DISTINCT_WRITES} w WHERE id IS NOT NULL) s
 WHERE written_at < newer_seen_at
 """
+
+DAILY_WRITES_SQL = f"""
+SELECT CAST(written_at AT TIME ZONE 'UTC' AS DATE) AS day, ingester, count(*) AS writes, count(DISTINCT id) AS repos
+FROM {_DISTINCT_WRITES} w GROUP BY ALL
+"""
+
+WRITE_TALLY_SQL = f"""
+SELECT ingester, language, CASE WHEN ingester = 'fetcher' THEN created_year ELSE year END AS year,
+       count(*) AS writes, CAST(sum(stars) AS BIGINT) AS stars_sum
+FROM {_DISTINCT_WRITES} w GROUP BY ALL
+"""

@@ -27,6 +27,8 @@ from starlens.plans import views as V
 from starlens.session import scratch_path
 from starlens.sources import ndjson, search, tables
 from starlens.sources.store import write_new_table
+from starlens.streaming import pages as SP
+from starlens.streaming import writelog as SW
 
 
 def _repos(spark: SparkSession, root: str) -> DataFrame:
@@ -333,3 +335,40 @@ def ingest_and_publish(spark: SparkSession, root: str, out: str | None = None) -
     target = out or scratch_path(spark, "ingest-and-publish")
     return publish.ingest_and_publish(_repos(spark, root), tables.search_pages(spark, root),
                                       f"{target}/repos", f"{target}/published", inputs=(root,))
+
+
+# Streaming -------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, purpose: str, sink: str | None, checkpoint: str | None):
+    base = scratch_path(spark, purpose)
+    return sink or f"{base}/sink", checkpoint or f"{base}/checkpoint"
+
+
+def daily_writes_stream(spark: SparkSession, root: str, sink: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """Stream the write log into per-day counts; pass the same ``sink`` and
+    ``checkpoint`` to resume a stopped run."""
+    sink, checkpoint = _stream_paths(spark, "daily-writes", sink, checkpoint)
+    log = SW.read_write_log(spark, root, "repo_writes.parquet")
+    return SW.run_daily_writes(log, sink, checkpoint)
+
+
+def write_tally_stream(spark: SparkSession, root: str, sink: str | None = None,
+                       checkpoint: str | None = None) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "write-tally", sink, checkpoint)
+    log = SW.read_write_log(spark, root, "repo_writes.parquet")
+    return SW.run_write_tally(log, sink, checkpoint)
+
+
+def upsert_stream(spark: SparkSession, root: str, sink: str | None = None,
+                  checkpoint: str | None = None) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "upsert-stream", sink, checkpoint)
+    log = SW.read_write_log(spark, root, "repo_writes.parquet")
+    return SW.run_upsert(log, _repos(spark, root), sink, checkpoint)
+
+
+def pages_stream_ingest(spark: SparkSession, root: str, sink: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "pages-stream", sink, checkpoint)
+    pages = SP.read_pages(spark, root, "search_pages.parquet")
+    return SP.run_pages_ingest(pages, _repos(spark, root), sink, checkpoint)
