@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starlens.operators import cells as C
 from starlens.operators import cleaning as K
 from starlens.operators import crawl as R
+from starlens.operators import inference as N
 from starlens.operators import ingest as I
 from starlens.operators import merge as G
 from starlens.operators import sketches as S
@@ -372,3 +373,10 @@ def pages_stream_ingest(spark: SparkSession, root: str, sink: str | None = None,
     sink, checkpoint = _stream_paths(spark, "pages-stream", sink, checkpoint)
     pages = SP.read_pages(spark, root, "search_pages.parquet")
     return SP.run_pages_ingest(pages, _repos(spark, root), sink, checkpoint)
+
+
+# Inference -------------------------------------------------------------------
+
+def language_inference(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the missing languages of the snapshot's repositories."""
+    return N.language_inference(_repos(spark, root))
