@@ -2,7 +2,8 @@
 
 Repositories with a known language are the training set; each repository is
 a bag of tokens from its short name, its topic tags and its whole
-description.  Training is two grouped counts.  Scoring joins each
+description.  Tokens are counted per repository once and
+materialised; training is then two grouped counts over that bag.  Scoring joins each
 document's token counts to the per-token class weights and sums per
 (document, class), so no step gathers documents or the model on one
 machine, and a document is only scored against classes it shares a token
@@ -23,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlens.session import checkpoint_root, spread
+
 SMOOTHING = 1.0
 
 
@@ -30,27 +33,41 @@ def repo_tokens(repos: DataFrame) -> DataFrame:
     """``(id, token)`` rows: lower-cased words (two characters or more) of
     the short name and the description, and each topic tag prefixed with
     ``#``."""
+    rows = spread(repos)
     short_name = F.substring_index(F.coalesce(F.col("name"), F.lit("")), "/", -1)
-    words = F.concat_ws(" ", short_name, F.coalesce(F.col("description"), F.lit("")))
-    word_tokens = F.split(F.lower(words), "[^\\p{L}\\p{N}]+")
-    tag_tokens = F.transform(F.coalesce(F.col("topics"), F.array().cast("array<string>")),
-                             lambda t: F.concat(F.lit("#"), F.lower(t)))
-    tokens = F.filter(F.concat(word_tokens, tag_tokens),
-                      lambda t: t.isNotNull() & (F.length(t) > 1))
-    return repos.select("id", F.explode(tokens).alias("token"))
+    text = F.concat_ws(" ", short_name, F.coalesce(F.col("description"), F.lit("")))
+    words = rows.select("id", F.explode(F.split(F.lower(text), "[^\\p{L}\\p{N}]+")).alias("token"))
+    tags = rows.select("id", F.explode("topics").alias("tag")).select(
+        "id", F.concat(F.lit("#"), F.lower(F.col("tag"))).alias("token"))
+    return words.unionByName(tags).where(F.length("token") > 1)
+
+
+def token_bag(repos: DataFrame) -> DataFrame:
+    """``(id, language, token, k)``: how often each token occurs in each
+    repository, materialised once (reliable checkpoint) because training and
+    scoring both read it and tokenizing whole descriptions is the expensive
+    step."""
+    checkpoint_root(repos.sparkSession)
+    known = repos.select("id", "language")
+    return (repo_tokens(repos).groupBy("id", "token").agg(F.count(F.lit(1)).alias("k"))
+            .join(known, "id").checkpoint(eager=True))
+
+
+def _has_language() -> F.Column:
+    return F.col("language").isNotNull() & (F.col("language") != "")
 
 
-def train(labeled: DataFrame, alpha: float = SMOOTHING) -> tuple[DataFrame, DataFrame]:
-    """Fit the classifier on repositories with a language.
+def train_on_bag(bag: DataFrame, docs: DataFrame, alpha: float = SMOOTHING) -> tuple[DataFrame, DataFrame]:
+    """Fit the classifier from the token bag of labeled repositories and the
+    labeled repositories themselves (``id, language``), which give the
+    priors.
 
     Returns ``(classes, weights)``: per class its log prior and its log
     weight for an unseen token, and per (token, class) the evidence weight
     ``log((count + alpha) / alpha)``.
     """
-    docs = labeled.select("id", "language")
-    counts = (repo_tokens(labeled).join(docs, "id")
-              .groupBy("token", "language").agg(F.count(F.lit(1)).alias("n")))
-    vocabulary = counts.select("token").distinct().count()
+    counts = bag.groupBy("token", "language").agg(F.sum("k").alias("n"))
+    vocabulary = bag.select("token").distinct().count()
     totals = counts.groupBy("language").agg(F.sum("n").alias("tokens"))
     everyone = Window.partitionBy()
     classes = (docs.groupBy("language").agg(F.count(F.lit(1)).alias("docs"))
@@ -70,11 +87,11 @@ def _best(label: str, score: str) -> F.Column:
                     F.struct((-F.col(score)).alias("s"), F.col(label).alias("l")))
 
 
-def predict(docs: DataFrame, classes: DataFrame, weights: DataFrame) -> DataFrame:
-    """The most likely language of each document: ``(id, language, score)``."""
-    bag = repo_tokens(docs).groupBy("id", "token").agg(F.count(F.lit(1)).alias("k"))
+def predict_from_bag(bag: DataFrame, ids: DataFrame, classes: DataFrame, weights: DataFrame) -> DataFrame:
+    """The most likely language of each repository in ``ids``:
+    ``(id, language, score)``, from its token bag."""
     length = bag.groupBy("id").agg(F.sum("k").alias("n_tokens"))
-    evidence = (bag.join(weights, "token")
+    evidence = (bag.select("id", "token", "k").join(weights, "token")
                 .groupBy("id", "language").agg(F.sum(F.col("k") * F.col("weight")).alias("evidence")))
     scored = (evidence.join(F.broadcast(classes), "language").join(length, "id")
               .select("id", "language",
@@ -86,7 +103,7 @@ def predict(docs: DataFrame, classes: DataFrame, weights: DataFrame) -> DataFram
     fallback_language = top["language"] if top else None
     fallback_score = (F.lit(top["log_prior"]) + F.coalesce(F.col("n_tokens"), F.lit(0)) * F.lit(top["log_unseen"])
                       if top else F.lit(None).cast("double"))
-    return (docs.select("id").join(length, "id", "left").join(best, "id", "left")
+    return (ids.select("id").join(length, "id", "left").join(best, "id", "left")
             .select("id", F.coalesce(F.col("language"), F.lit(fallback_language)).alias("language"),
                     F.coalesce(F.col("score"), fallback_score).alias("score")))
 
@@ -94,11 +111,12 @@ def predict(docs: DataFrame, classes: DataFrame, weights: DataFrame) -> DataFram
 def language_inference(repos: DataFrame, alpha: float = SMOOTHING) -> DataFrame:
     """Predict the language of repositories that have none, learned from
     those that do: ``(id, name, predicted_language, score)``."""
-    labeled = repos.where(F.col("language").isNotNull() & (F.col("language") != ""))
-    unlabeled = repos.where(F.col("language").isNull())
-    classes, weights = train(labeled, alpha)
-    guesses = predict(unlabeled.select("id", "name", "description", "topics"), classes, weights)
-    return (unlabeled.select("id", "name").join(guesses, "id")
+    bag = token_bag(repos)
+    labeled = repos.where(_has_language()).select("id", "language")
+    unlabeled = repos.where(F.col("language").isNull()).select("id", "name")
+    classes, weights = train_on_bag(bag.where(_has_language()), labeled, alpha)
+    guesses = predict_from_bag(bag.where(F.col("language").isNull()), unlabeled, classes, weights)
+    return (unlabeled.join(guesses, "id")
             .select("id", "name", F.col("language").alias("predicted_language"), "score"))
 
 
@@ -106,14 +124,16 @@ def held_out_accuracy(repos: DataFrame, test_share: int = 5, alpha: float = SMOO
     """Accuracy on labeled repositories held out from training (one in
     ``test_share`` by a hash of the id), beside the accuracy of always
     guessing the most common language: ``(tested, accuracy, baseline)``."""
-    labeled = repos.where(F.col("language").isNotNull() & (F.col("language") != ""))
+    labeled = repos.where(_has_language())
     held = F.pmod(F.xxhash64("id"), F.lit(test_share)) == 0
-    train_set, test_set = labeled.where(~held), labeled.where(held)
-    classes, weights = train(train_set, alpha)
-    guesses = predict(test_set.select("id", "name", "description", "topics"), classes, weights)
-    majority = train_set.groupBy("language").count().orderBy(F.desc("count"), "language").first()
+    bag = token_bag(labeled)
+    train_docs = labeled.where(~held).select("id", "language")
+    test_docs = labeled.where(held).select("id", F.col("language").alias("truth"))
+    classes, weights = train_on_bag(bag.where(~held), train_docs, alpha)
+    guesses = predict_from_bag(bag.where(held), test_docs, classes, weights)
+    majority = train_docs.groupBy("language").count().orderBy(F.desc("count"), "language").first()
     common = majority["language"] if majority else None
-    joined = test_set.select("id", F.col("language").alias("truth")).join(guesses, "id")
+    joined = test_docs.join(guesses, "id")
     return joined.agg(F.count(F.lit(1)).alias("tested"),
                       F.avg((F.col("language") == F.col("truth")).cast("double")).alias("accuracy"),
                       F.avg((F.col("truth") == F.lit(common)).cast("double")).alias("baseline"))

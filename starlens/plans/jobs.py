@@ -380,3 +380,9 @@ def pages_stream_ingest(spark: SparkSession, root: str, sink: str | None = None,
 def language_inference(spark: SparkSession, root: str) -> DataFrame:
     """Predict the missing languages of the snapshot's repositories."""
     return N.language_inference(_repos(spark, root))
+
+
+def language_inference_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the language classifier beside the majority
+    baseline, over the snapshot's labeled repositories."""
+    return N.held_out_accuracy(_repos(spark, root))

@@ -10,6 +10,8 @@ in a second pass.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -59,11 +61,17 @@ def publish_reports(repos: DataFrame, root: str, profile: str = REPORT) -> DataF
     """Write the seven datasets under ``root`` (each replacing any earlier
     one) and return ``(dataset, row_count)``."""
     spark = repos.sparkSession
-    counts = []
-    for name, df in analyses(repos, profile).items():
+
+    def publish_one(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         seen = Observation(f"published_{name}")
         write_result(df.observe(seen, F.count(F.lit(1)).alias("rows")), root, name)
-        counts.append((name, int(seen.get["rows"])))
+        return name, int(seen.get["rows"])
+
+    # The seven writes are independent jobs; submitting them together lets
+    # the scheduler overlap their stages instead of running them in turn.
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        counts = list(pool.map(publish_one, analyses(repos, profile).items()))
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions import json as J
 from starlens.schemas import COMPACT_FIELDS, COMPACT_REPO
+from starlens.session import spread
 
 INTEGER_FIELDS = ["id", "stars", "forks", "watchers", "open_issues", "size"]
 TEXT_FIELDS = ["name", "language", "description"]
@@ -59,7 +60,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_v", J.parse(F.col("line")))
+    return spread(lines).withColumn("_v", J.parse(F.col("line")))
 
 
 def line_reason(line: F.Column, v: F.Column) -> F.Column:
