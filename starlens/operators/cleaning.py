@@ -15,6 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starlens.functions.numeric import number_or_zero
 
 REPORT = "report"
 STRICT = "strict"
@@ -43,8 +46,16 @@ def clean_strict(repos: DataFrame) -> DataFrame:
 
 
 def clean_report(repos: DataFrame) -> DataFrame:
-    """Keep every row; missing stars become 0; rename the year."""
-    return (repos.withColumn("stars", F.coalesce(F.col("stars"), F.lit(0).cast("bigint")))
+    """Keep every row; missing stars become 0; rename the year.
+
+    Stars read leniently as text (numbers as written, "n/a", fractions) are
+    coerced to whole numbers, with junk counted as 0.
+    """
+    if isinstance(repos.schema["stars"].dataType, T.StringType):
+        stars = number_or_zero(F.col("stars"))
+    else:
+        stars = F.coalesce(F.col("stars"), F.lit(0).cast("bigint"))
+    return (repos.withColumn("stars", stars)
             .withColumnRenamed("created_year", "year")
             .select(*OUTPUT_COLUMNS))
 

@@ -42,43 +42,72 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
             .select(place.alias(name), *columns))
 
 
+def order_lang_trends(cells: DataFrame) -> DataFrame:
+    """A lang_year_counts dataset in display order: year, then language."""
+    return with_position(cells, [F.asc("year"), F.asc("language")])
+
+
+def order_star_averages(averages: DataFrame) -> DataFrame:
+    """A star_averages dataset by year, then highest mean, then language."""
+    return with_position(averages, [F.asc("year"), F.desc("avg_stars"), F.asc("language")])
+
+
+def order_growth_rates(growth: DataFrame) -> DataFrame:
+    """A growth_rates dataset without undefined count growth, by year, then
+    growth, then language."""
+    rows = growth.where(F.col("growth_pct").isNotNull())
+    return with_position(rows, [F.asc("year"), F.desc("growth_pct"), F.asc("language")])
+
+
+def order_top_languages(languages: DataFrame) -> DataFrame:
+    """A top_languages dataset, biggest languages first within each year."""
+    return with_position(languages, [F.asc("year"), F.desc("repo_count"), F.asc("language")])
+
+
+def order_topic_trends(counts: DataFrame) -> DataFrame:
+    """A topic_counts dataset, most frequent first."""
+    return with_position(counts, [F.desc("count"), F.asc("year"), F.asc("topic")])
+
+
+def order_market_share(share: DataFrame) -> DataFrame:
+    """A market_share (or star_share) dataset, largest star share first
+    within each year; a missing star share falls back to the repository
+    share, then 0."""
+    cols = share.columns
+    fallbacks = [F.col(c) for c in ("share_pct_stars", "share_pct") if c in cols]
+    key = F.coalesce(*fallbacks, F.lit(0.0))
+    return with_position(share, [F.asc("year"), key.desc(), F.asc("language")])
+
+
 def view_lang_trends(repos: DataFrame) -> DataFrame:
     """Cells by year, then language."""
-    report = C.cells(repos)
-    return with_position(report, [F.asc("year"), F.asc("language")])
+    return order_lang_trends(C.cells(repos))
 
 
 def view_star_averages(repos: DataFrame) -> DataFrame:
     """Star averages by year, then highest mean first, then language."""
-    return with_position(C.star_averages(repos),
-                         [F.asc("year"), F.desc("avg_stars"), F.asc("language")])
+    return order_star_averages(C.star_averages(repos))
 
 
 def view_growth_rates(repos: DataFrame) -> DataFrame:
     """Growth rows with a defined count growth, by year, then growth, then
     language."""
-    rows = growth_rates(C.cells(repos)).where(F.col("growth_pct").isNotNull())
-    return with_position(rows, [F.asc("year"), F.desc("growth_pct"), F.asc("language")])
+    return order_growth_rates(growth_rates(C.cells(repos)))
 
 
 def view_top_languages(repos: DataFrame) -> DataFrame:
     """Count, stars and whole-number mean per cell, biggest first per year."""
-    return with_position(C.top_languages(repos),
-                         [F.asc("year"), F.desc("repo_count"), F.asc("language")])
+    return order_top_languages(C.top_languages(repos))
 
 
 def view_topic_trends(repos: DataFrame) -> DataFrame:
     """Frequent tags per year, most frequent first."""
-    return with_position(topic_counts(repos),
-                         [F.desc("count"), F.asc("year"), F.asc("topic")])
+    return order_topic_trends(topic_counts(repos))
 
 
 def view_market_share(repos: DataFrame) -> DataFrame:
-    """Market share, largest star share first within each year; a missing
-    star share falls back to the repository share, then 0."""
-    share = C.market_share(C.cells(repos))
-    key = F.coalesce(F.col("share_pct_stars"), F.col("share_pct"), F.lit(0.0))
-    return with_position(share, [F.asc("year"), key.desc(), F.asc("language")])
+    """Market share, largest star share first within each year."""
+    return order_market_share(C.market_share(C.cells(repos)))
 
 
 def view_top_repos(repos: DataFrame, k: int = 20) -> DataFrame:

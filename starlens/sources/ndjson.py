@@ -242,3 +242,26 @@ SELECT {", ".join(COMPACT_FIELDS)} FROM (
                                           AND json_type(line, '$.id') IN ('BIGINT', 'UBIGINT') ELSE false END) u) r
 WHERE rn = 1
 """
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """NDJSON files as ``(file_name, line)`` rows, without line numbers (no
+    extra pass); enough for the scans, which do not need them."""
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"),
+                                        F.col("value").alias("line"))
+
+
+def scan_repos_files(spark: SparkSession, path: str) -> DataFrame:
+    """``scan_repos`` over NDJSON files on disk."""
+    return scan_repos(read_lines(spark, path))
+
+
+def scan_repos_tolerant_files(spark: SparkSession, path: str) -> DataFrame:
+    """``scan_repos_tolerant`` over NDJSON files on disk."""
+    return scan_repos_tolerant(read_lines(spark, path))
+
+
+def load_export_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The typed table and the quarantined lines of NDJSON files on disk."""
+    lines = read_export_lines(spark, path)
+    return snapshot_load(lines), malformed_lines(lines)

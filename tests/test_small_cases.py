@@ -135,3 +135,19 @@ def test_result_reader_prefers_part_files(spark, tmp_dir):
         f.write(json.dumps(row) + "\n")
     assert scan_result(spark, tmp_dir, "only_other", LANG_YEAR_COUNTS).count() == 1
     assert scan_result(spark, tmp_dir, "missing", LANG_YEAR_COUNTS).count() == 0
+
+
+def test_report_cleaner_coerces_text_stars(spark):
+    from starlens.operators.cleaning import clean_report
+    lines = lines_df(spark, ['{"id": 1, "stars": "7"}', '{"id": 2, "stars": "n/a"}', '{"id": 3, "stars": 2.5}',
+                             '{"id": 4}'])
+    got = {r["id"]: r["stars"] for r in clean_report(ndjson.scan_repos_tolerant(lines)).collect()}
+    assert got == {1: 7, 2: 0, 3: 2, 4: 0}
+
+
+def test_views_order_published_datasets(spark, tmp_dir):
+    from starlens.plans.views import order_market_share
+    share = spark.createDataFrame([("a", 2020, None, 10.0), ("b", 2020, 5.0, None), ("c", 2019, 1.0, 1.0)],
+                                  "language string, year int, share_pct_stars double, share_pct double")
+    got = [(r["position"], r["language"]) for r in order_market_share(share).collect()]
+    assert got == [(1, "c"), (2, "a"), (3, "b")]
