@@ -91,22 +91,66 @@ def language_mismatch(pages: DataFrame) -> DataFrame:
         .withColumn("other_share", F.col("other") / F.col("items")))
 
 
+def _page_outcomes(pages: DataFrame, plan: DataFrame) -> DataFrame:
+    """One row per (crawl, page number): the counted (latest) row's
+    ``page_id`` and item count, the largest ``total_count`` any usable
+    response for the page reported, and whether the paging rule consumes
+    the page.
+
+    A page is consumed when its latest row is usable with at least one item,
+    it is within the plan's page cap, and so is every page before it.  The
+    running count of good pages equals the page number exactly while no page
+    has been missing or bad, so no self-join or per-crawl collection is
+    needed.
+    """
+    parsed = with_items(pages, with_total=True)
+    latest = (parsed.groupBy(*REQUEST_COLUMNS).agg(
+        F.max_by(F.struct("page_id", "_usable", "_n"), F.struct("fetched_at", "page_id")).alias("_row"),
+        F.max(F.when(F.col("_usable"), F.col("_total"))).alias("_reported"))
+        .join(_plan_limits(plan), PLAN_KEYS, "left"))
+    good = (F.col("_row._usable") & (F.col("_row._n") >= 1) & (F.col("page") >= 1)
+            & (F.col("max_pages").isNull() | (F.col("page") <= F.col("max_pages"))))
+    upto = (Window.partitionBy(*CRAWL_COLUMNS).orderBy("page")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (latest.withColumn("_good", good)
+            .withColumn("_seq", F.sum(F.when(F.col("_good"), 1).otherwise(0)).over(upto))
+            .withColumn("_consumed", F.col("_good") & (F.col("page") == F.col("_seq"))))
+
+
 def consumed_pages(pages: DataFrame, plan: DataFrame) -> DataFrame:
     """The pages a crawl actually consumes when it replays the ingesters'
     paging rule: from page 1, take the latest row of each page number; stop
     at the first page that is missing, unusable or empty, and never pass the
     plan's page cap."""
-    latest = (with_items(pages).groupBy(*REQUEST_COLUMNS).agg(
-        F.max_by(F.struct("page_id", "_usable", "_n"), F.struct("fetched_at", "page_id")).alias("_row"))
-        .join(_plan_limits(plan), PLAN_KEYS, "left"))
-    good = (latest.where(F.col("_row._usable") & (F.col("_row._n") >= 1) & (F.col("page") >= 1)
-                         & (F.col("max_pages").isNull() | (F.col("page") <= F.col("max_pages")))))
-    seq = F.row_number().over(Window.partitionBy(*CRAWL_COLUMNS).orderBy("page"))
-    return (good.withColumn("_seq", seq).where(F.col("page") == F.col("_seq"))
+    return (_page_outcomes(pages, plan).where(F.col("_consumed"))
             .select(*CRAWL_COLUMNS, "page", F.col("_row.page_id").alias("page_id"),
                     F.col("_row._n").cast("bigint").alias("items")))
 
 
+def search_truncation(pages: DataFrame, plan: DataFrame) -> DataFrame:
+    """How much of each crawled cohort was never collected, and why.
+
+    Per crawl: ``reported_total`` is the largest ``total_count`` a usable
+    response reported; ``cap`` is the plan's ``max_pages * per_page`` (a
+    star-sorted search stops there); ``collected`` counts the items of the
+    pages the crawl consumed.  ``beyond_cap`` is what the cap hid
+    (reported_total - cap, at least 0) and ``lost_to_failures`` what failed
+    or missing pages cost below the cap (least(reported_total, cap) -
+    collected, at least 0).  Bodies are parsed once.
+    """
+    caps = plan.groupBy(*PLAN_KEYS).agg(
+        F.max(F.col("max_pages").cast("bigint") * F.col("per_page")).alias("cap"))
+    out = (_page_outcomes(pages, plan).groupBy(*CRAWL_COLUMNS).agg(
+        F.max("_reported").alias("reported_total"),
+        F.coalesce(F.sum(F.when(F.col("_consumed"), F.col("_row._n"))), F.lit(0)).cast("bigint").alias("collected"))
+        .join(caps, PLAN_KEYS, "left"))
+    reachable = F.least(F.col("reported_total"), F.coalesce(F.col("cap"), F.col("reported_total")))
+    return out.select(
+        *CRAWL_COLUMNS, "reported_total", "cap", "collected",
+        F.greatest(F.col("reported_total") - F.col("cap"), F.lit(0).cast("bigint")).alias("beyond_cap"),
+        F.greatest(reachable - F.col("collected"), F.lit(0).cast("bigint")).alias("lost_to_failures"))
+
+
 # Reference SQL (DuckDB).
 PAGE_RETRIES_SQL = """
 SELECT run_id, ingester, query_language, query_year, page, count(*) AS attempts,
@@ -164,3 +208,23 @@ FROM (SELECT *, row_number() OVER (PARTITION BY run_id, ingester, query_language
       FROM good) g
 WHERE page = seq
 """
+
+SEARCH_TRUNCATION_SQL = f"""
+WITH rep AS (SELECT run_id, ingester, query_language, query_year,
+                    max(TRY_CAST(json_extract(body, '$.total_count') AS BIGINT)) AS reported_total
+             FROM {_P} p WHERE usable GROUP BY ALL),
+col AS (SELECT run_id, ingester, query_language, query_year, CAST(sum(items) AS BIGINT) AS collected
+        FROM ({CONSUMED_PAGES_SQL}) c GROUP BY ALL),
+caps AS (SELECT ingester, query_language, query_year, max(CAST(max_pages AS BIGINT) * per_page) AS cap
+         FROM crawl_plan GROUP BY ALL),
+crawls AS (SELECT DISTINCT run_id, ingester, query_language, query_year FROM search_pages)
+SELECT k.run_id, k.ingester, k.query_language, k.query_year, r.reported_total, c.cap,
+       coalesce(o.collected, 0) AS collected,
+       greatest(r.reported_total - c.cap, 0) AS beyond_cap,
+       greatest(least(r.reported_total, coalesce(c.cap, r.reported_total)) - coalesce(o.collected, 0), 0)
+         AS lost_to_failures
+FROM crawls k
+LEFT JOIN rep r USING (run_id, ingester, query_language, query_year)
+LEFT JOIN col o USING (run_id, ingester, query_language, query_year)
+LEFT JOIN caps c USING (ingester, query_language, query_year)
+"""

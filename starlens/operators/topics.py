@@ -53,6 +53,31 @@ def topic_share(repos: DataFrame) -> DataFrame:
                     pct_of(F.col("repos"), F.col("year_repos")).alias("share_pct")))
 
 
+def topic_language_lift(repos: DataFrame, min_repos: int = MIN_TOPIC_COUNT) -> DataFrame:
+    """Which topics are characteristic of which language.
+
+    Over repositories with a language, each counting a tag once: ``repos``
+    carry the topic in the language; ``share_pct`` is their percentage of
+    the language's repositories; ``lift`` is that share divided by the
+    topic's share of all repositories with a language (above 1: the topic
+    is over-represented in the language).  Pairs with fewer than
+    ``min_repos`` repositories are left out.
+    """
+    known = repos.where(F.col("language").isNotNull())
+    tags = F.array_distinct(F.filter("topics", lambda t: t.isNotNull() & (t != F.lit(""))))
+    pairs = (known.select("language", F.explode(tags).alias("topic"))
+             .groupBy("topic", "language").agg(F.count(F.lit(1)).alias("repos")))
+    per_topic = pairs.groupBy("topic").agg(F.sum("repos").alias("topic_repos"))
+    per_language = (known.groupBy("language").agg(F.count(F.lit(1)).alias("language_repos"))
+                    .withColumn("all_repos", F.sum("language_repos").over(Window.partitionBy())))
+    return (pairs.where(F.col("repos") >= min_repos)
+            .join(per_topic, "topic").join(per_language, "language")
+            .select("topic", "language", "repos", "language_repos",
+                    pct_of(F.col("repos"), F.col("language_repos")).alias("share_pct"),
+                    (F.col("repos").cast("double") / F.col("language_repos")
+                     / (F.col("topic_repos").cast("double") / F.col("all_repos"))).alias("lift")))
+
+
 _OCCURRENCES = """SELECT id, unnest(list_filter(topics, lambda t: t IS NOT NULL AND t <> '')) AS topic,
        created_year AS year
 FROM repo_snapshot WHERE created_year IS NOT NULL AND created_year <> 0 AND topics IS NOT NULL"""
@@ -93,3 +118,18 @@ FROM (SELECT topic, year, count(DISTINCT id) AS repos
 JOIN (SELECT created_year AS year, count(*) AS year_repos FROM repo_snapshot
       WHERE created_year IS NOT NULL AND created_year <> 0 GROUP BY created_year) y ON t.year = y.year
 """
+
+TOPIC_LANGUAGE_LIFT_SQL = """
+WITH known AS (SELECT * FROM repo_snapshot WHERE language IS NOT NULL),
+pairs AS (SELECT topic, language, count(*) AS repos
+          FROM (SELECT language, unnest(list_distinct(list_filter(topics, lambda t: t IS NOT NULL AND t <> '')))
+                       AS topic FROM known) u GROUP BY ALL),
+per_topic AS (SELECT topic, sum(repos) AS topic_repos FROM pairs GROUP BY topic),
+per_language AS (SELECT language, count(*) AS language_repos, sum(count(*)) OVER () AS all_repos
+                 FROM known GROUP BY language)
+SELECT p.topic, p.language, p.repos, l.language_repos,
+       CAST(p.repos AS DOUBLE) / l.language_repos * 100 AS share_pct,
+       CAST(p.repos AS DOUBLE) / l.language_repos / (CAST(t.topic_repos AS DOUBLE) / l.all_repos) AS lift
+FROM pairs p JOIN per_topic t USING (topic) JOIN per_language l USING (language)
+WHERE p.repos >= 5
+"""

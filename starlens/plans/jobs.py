@@ -142,6 +142,10 @@ def topic_share(spark: SparkSession, root: str) -> DataFrame:
     return P.topic_share(_repos(spark, root))
 
 
+def topic_language_lift(spark: SparkSession, root: str) -> DataFrame:
+    return P.topic_language_lift(_repos(spark, root))
+
+
 # Top-k -------------------------------------------------------------------------
 
 def top_repos(spark: SparkSession, root: str) -> DataFrame:
@@ -285,6 +289,10 @@ def consumed_pages(spark: SparkSession, root: str) -> DataFrame:
     return R.consumed_pages(tables.search_pages(spark, root), tables.crawl_plan(spark, root))
 
 
+def search_truncation(spark: SparkSession, root: str) -> DataFrame:
+    return R.search_truncation(tables.search_pages(spark, root), tables.crawl_plan(spark, root))
+
+
 # NDJSON exports --------------------------------------------------------------
 
 def scan_repos(spark: SparkSession, root: str) -> DataFrame:
