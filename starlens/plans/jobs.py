@@ -39,194 +39,239 @@ def _repos(spark: SparkSession, root: str) -> DataFrame:
 # Cleaning and profiles -----------------------------------------------------
 
 def clean_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories the strict analyses use: rows with a language and creation year, year renamed."""
     return K.clean_strict(_repos(spark, root))
 
 
 def clean_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories for the default analyses: every row, missing stars as 0, year renamed."""
     return K.clean_report(_repos(spark, root))
 
 
 def explode_topics(spark: SparkSession, root: str) -> DataFrame:
+    """One row per topic tag occurrence (default rules: non-empty tags, dated rows, any language)."""
     return K.explode_topics(_repos(spark, root), K.REPORT)
 
 
 def explode_topics_strict(spark: SparkSession, root: str) -> DataFrame:
+    """One row per topic tag occurrence of rows with language and year, null and '' tags kept."""
     return K.explode_topics(_repos(spark, root), K.STRICT)
 
 
 def record_count_strict(spark: SparkSession, root: str) -> DataFrame:
+    """The number of repositories the strict analyses use."""
     return K.record_count_strict(_repos(spark, root))
 
 
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One-row description of the repository table: size, columns, years and a language sample."""
     return M.dataset_profile(_repos(spark, root))
 
 
 # Cell analyses ---------------------------------------------------------------
 
 def cell_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The shared per-(language, year) aggregate: rows, ids, known stars and their sum."""
     return C.cell_stats(_repos(spark, root))
 
 
 def lang_year_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Repository count and star total per language and creation year (default rules)."""
     return C.lang_year_counts(_repos(spark, root), K.REPORT)
 
 
 def lang_year_counts_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Repository count and star total per language and creation year (strict rules)."""
     return C.lang_year_counts(_repos(spark, root), K.STRICT)
 
 
 def star_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Total, count and mean stars per cell, missing stars as 0, mean to 2 places."""
     return C.star_averages(_repos(spark, root))
 
 
 def star_means(spark: SparkSession, root: str) -> DataFrame:
+    """Unrounded mean of the known stars per cell."""
     return C.star_means(_repos(spark, root))
 
 
 def top_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Per cell: non-null id count, star total and whole-number mean."""
     return C.top_languages(_repos(spark, root))
 
 
 def year_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories and stars per creation year, summed over the cells."""
     return C.year_totals(C.cells(_repos(spark, root), K.REPORT))
 
 
 def market_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each cell's share of its year's repositories and stars, to 2 places."""
     return C.market_share(C.cells(_repos(spark, root), K.REPORT))
 
 
 def star_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each cell's unrounded share of its year's known stars (strict rules)."""
     return C.star_share(C.cells(_repos(spark, root), K.STRICT))
 
 
 def language_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Languages ranked within each year by repository count, ties sharing a rank."""
     return W.language_ranks(C.cells(_repos(spark, root), K.STRICT))
 
 
 def growth_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year change in repositories and stars from each language's previous observed year."""
     return W.growth_rates(C.cells(_repos(spark, root), K.REPORT))
 
 
 def share_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Relative change in each language's star share from its previous observed year (strict rules)."""
     return W.share_growth(C.cells(_repos(spark, root), K.STRICT))
 
 
 def language_trend_slope(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares trend of repository count against creation year per language."""
     return W.language_trend_slope(C.cells(_repos(spark, root), K.REPORT))
 
 
 def top_language(spark: SparkSession, root: str) -> DataFrame:
+    """The language with the most stars over all years, then the most repositories."""
     return M.top_language(C.cells(_repos(spark, root), K.REPORT))
 
 
 def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One dashboard row: total repositories, languages, years covered, top language."""
     return M.dashboard_summary(C.cells(_repos(spark, root), K.REPORT))
 
 
 # Topics ----------------------------------------------------------------------
 
 def topic_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences per (topic, year), keeping frequent ones (default rules)."""
     return P.topic_counts(_repos(spark, root), K.REPORT)
 
 
 def topic_counts_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences per (topic, year), keeping frequent ones (strict rules)."""
     return P.topic_counts(_repos(spark, root), K.STRICT)
 
 
 def topic_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year change in each topic's occurrences from its previous observed year."""
     return P.topic_growth(_repos(spark, root))
 
 
 def topic_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each year's repositories that carry each topic."""
     return P.topic_share(_repos(spark, root))
 
 
 def topic_language_lift(spark: SparkSession, root: str) -> DataFrame:
+    """How over-represented each topic is in each language."""
     return P.topic_language_lift(_repos(spark, root))
 
 
 # Top-k -------------------------------------------------------------------------
 
 def top_repos(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most-starred repositories (default rules)."""
     return T.top_repos(_repos(spark, root), K.REPORT)
 
 
 def top_repos_strict(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most-starred repositories with a language and year, values as stored."""
     return T.top_repos(_repos(spark, root), K.STRICT)
 
 
 def top_per_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """The 1,000 most-starred repositories of each (language, year) cell, ranked."""
     return T.top_per_cohort(_repos(spark, root))
 
 
 def owner_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Each profile with up to 100 of its repositories, most-starred first."""
     return T.owner_portfolio(tables.profiles(spark, root), _repos(spark, root))
 
 
 # Sketches ----------------------------------------------------------------------
 
 def star_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of stars per cell."""
     return S.star_quantiles_approx(_repos(spark, root))
 
 
 def distinct_owners_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct owners per language."""
     return S.distinct_owners_approx(_repos(spark, root))
 
 
 def distinct_topics_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct topics per creation year."""
     return S.distinct_topics_approx(_repos(spark, root))
 
 
 def topic_heavy_hitters_approx(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most frequent topics over all years with their counts."""
     return S.topic_heavy_hitters(_repos(spark, root))
 
 
 # Views -------------------------------------------------------------------------
 
 def view_lang_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Language-trend view: cells ordered by year, then language, with positions."""
     return V.view_lang_trends(_repos(spark, root))
 
 
 def view_star_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Star-average view: ordered by year, then highest mean, with positions."""
     return V.view_star_averages(_repos(spark, root))
 
 
 def view_growth_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Growth view: rows with defined count growth, ordered by year then growth."""
     return V.view_growth_rates(_repos(spark, root))
 
 
 def view_top_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Top-language view: biggest languages first within each year."""
     return V.view_top_languages(_repos(spark, root))
 
 
 def view_topic_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Topic view: frequent topics, most frequent first."""
     return V.view_topic_trends(_repos(spark, root))
 
 
 def view_market_share(spark: SparkSession, root: str) -> DataFrame:
+    """Market-share view: largest star share first within each year."""
     return V.view_market_share(_repos(spark, root))
 
 
 def view_top_repos(spark: SparkSession, root: str) -> DataFrame:
+    """Top-repository view: the 20 most-starred repositories with positions."""
     return V.view_top_repos(_repos(spark, root))
 
 
 # Write log -------------------------------------------------------------------
 
 def dedupe_writes(spark: SparkSession, root: str) -> DataFrame:
+    """The write log without replayed deliveries: one row per write_id."""
     return L.dedupe_writes(tables.repo_writes(spark, root))
 
 
 def latest_write_per_repo(spark: SparkSession, root: str) -> DataFrame:
+    """Per repository: its number of writes and its latest write by event time."""
     return L.latest_write_per_repo(tables.repo_writes(spark, root))
 
 
 def star_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Stars gained by each repository between its first and last observation."""
     return L.star_gains(tables.repo_writes(spark, root))
 
 
 def stale_writes(spark: SparkSession, root: str) -> DataFrame:
+    """Writes that arrived after a newer write to the same repository."""
     return L.stale_writes(tables.repo_writes(spark, root))
 
 
@@ -241,14 +286,17 @@ def upsert_repos(spark: SparkSession, root: str, out: str | None = None) -> Data
 # Landed search pages ---------------------------------------------------------
 
 def scan_search_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per item of every landed page that has an items array."""
     return search.scan_search_pages(tables.search_pages(spark, root))
 
 
 def normalize_compact(spark: SparkSession, root: str) -> DataFrame:
+    """Fetcher items as eleven-field compact records."""
     return I.normalize_compact(tables.search_pages(spark, root))
 
 
 def normalize_extended(spark: SparkSession, root: str) -> DataFrame:
+    """Collector items as sixteen-field extended records."""
     return I.normalize_extended(tables.search_pages(spark, root))
 
 
@@ -266,44 +314,54 @@ def collector_ingest(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def filter_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories whose language and creation year form a planned cohort."""
     return I.filter_cohorts(_repos(spark, root), tables.crawl_plan(spark, root))
 
 
 def ingest_tally(spark: SparkSession, root: str) -> DataFrame:
+    """Items written per planned cell, per year and per ingester, zeros included."""
     return I.ingest_tally(tables.search_pages(spark, root), tables.crawl_plan(spark, root))
 
 
 def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl: requests, failures, items, last page and completeness."""
     return R.crawl_coverage(tables.search_pages(spark, root), tables.crawl_plan(spark, root))
 
 
 def page_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Requests made more than once, with attempts and final status."""
     return R.page_retries(tables.search_pages(spark, root))
 
 
 def language_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """How often items carry no language or another language than requested."""
     return R.language_mismatch(tables.search_pages(spark, root))
 
 
 def consumed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The pages each crawl consumes under the ingesters' paging rule."""
     return R.consumed_pages(tables.search_pages(spark, root), tables.crawl_plan(spark, root))
 
 
 def search_truncation(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl: how many items the page cap hid and how many failures cost."""
     return R.search_truncation(tables.search_pages(spark, root), tables.crawl_plan(spark, root))
 
 
 # NDJSON exports --------------------------------------------------------------
 
 def scan_repos(spark: SparkSession, root: str) -> DataFrame:
+    """Strict typed read of the landed export lines."""
     return ndjson.scan_repos(tables.snapshot_lines(spark, root))
 
 
 def scan_repos_tolerant(spark: SparkSession, root: str) -> DataFrame:
+    """Lenient read of the landed export lines, stars kept as text."""
     return ndjson.scan_repos_tolerant(tables.snapshot_lines(spark, root))
 
 
 def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Export lines that cannot become repository rows, with the reason."""
     return ndjson.malformed_lines(tables.snapshot_lines(spark, root))
 
 
@@ -364,6 +422,7 @@ def daily_writes_stream(spark: SparkSession, root: str, sink: str | None = None,
 
 def write_tally_stream(spark: SparkSession, root: str, sink: str | None = None,
                        checkpoint: str | None = None) -> DataFrame:
+    """Stream the write log into running write and star tallies per ingester, language and year."""
     sink, checkpoint = _stream_paths(spark, "write-tally", sink, checkpoint)
     log = SW.read_write_log(spark, root, "repo_writes.parquet")
     return SW.run_write_tally(log, sink, checkpoint)
@@ -371,6 +430,7 @@ def write_tally_stream(spark: SparkSession, root: str, sink: str | None = None,
 
 def upsert_stream(spark: SparkSession, root: str, sink: str | None = None,
                   checkpoint: str | None = None) -> DataFrame:
+    """Stream the write log into the repository table, latest write by event time winning."""
     sink, checkpoint = _stream_paths(spark, "upsert-stream", sink, checkpoint)
     log = SW.read_write_log(spark, root, "repo_writes.parquet")
     return SW.run_upsert(log, _repos(spark, root), sink, checkpoint)
@@ -378,6 +438,7 @@ def upsert_stream(spark: SparkSession, root: str, sink: str | None = None,
 
 def pages_stream_ingest(spark: SparkSession, root: str, sink: str | None = None,
                         checkpoint: str | None = None) -> DataFrame:
+    """Stream landed fetcher pages into the compact repository table."""
     sink, checkpoint = _stream_paths(spark, "pages-stream", sink, checkpoint)
     pages = SP.read_pages(spark, root, "search_pages.parquet")
     return SP.run_pages_ingest(pages, _repos(spark, root), sink, checkpoint)
