@@ -12,6 +12,7 @@ T0 = datetime.datetime(2026, 1, 1)
 
 
 def body(n):
+    """A made-up search response body holding ``n`` items."""
     return json.dumps({"total_count": 999, "items": [{"id": k} for k in range(n)]})
 
 
@@ -28,6 +29,7 @@ def plan_df(spark):
 
 
 def test_coverage_and_consumption(spark):
+    # Made-up crawls, including a rate-limit error and a failed request.
     rows = [
         # A: pages 1-2 full, page 2 retried after a 403, page 3 short: complete.
         (1, 1, "A", 1, 200, body(2)), (2, 1, "A", 2, 403, '{"message": "rate"}'),

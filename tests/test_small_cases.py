@@ -17,11 +17,13 @@ from starlens.sources.search import scan_search_pages
 
 
 def lines_df(spark, lines):
+    """Export lines made up for the test, some deliberately broken."""
     return spark.createDataFrame([("f.json", i + 1, l) for i, l in enumerate(lines)],
                                  "file_name string, line_no bigint, line string")
 
 
 def page(spark, body, ingester="fetcher", lang="Go", year=2025, status=200, page_id=1):
+    """One landed search response made up for the test."""
     import datetime
     at = datetime.datetime(2026, 1, 2, 3, 4, 5, 678901)
     return spark.createDataFrame([(page_id, 1, ingester, lang, year, 1, at, status, body)], SEARCH_PAGE)
@@ -88,6 +90,7 @@ def test_extended_forces_request_language(spark):
 
 
 def test_pages_without_items_give_no_rows(spark):
+    # Made-up bodies: empty, null, cut off mid-JSON and an error object.
     for body in ["{}", '{"items": []}', None, '{"items": [1', '{"message": "rate limit"}']:
         assert scan_search_pages(page(spark, body)).count() == 0
 
@@ -120,6 +123,7 @@ def test_result_writer_keeps_null_keys(spark, tmp_dir):
 
 
 def test_result_reader_prefers_part_files(spark, tmp_dir):
+    # A made-up dataset folder with a blank and a broken line in its part file.
     folder = os.path.join(tmp_dir, "lang_year_counts")
     os.makedirs(folder)
     row = {"language": "X", "year": 2020, "repo_count": 1, "stars_sum": 2}
