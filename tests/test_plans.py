@@ -39,3 +39,14 @@ def test_filters_and_pruning_reach_scan(spark, sf01):
 
 def test_top_repos_is_a_bounded_top_k(spark, sf01):
     assert "TakeOrderedAndProject" in plan_of(jobs.top_repos(spark, sf01))
+
+
+def test_per_group_top_n_limits_before_each_shuffle(spark, sf01):
+    plan = plan_of(jobs.top_per_cohort(spark, sf01))
+    assert plan.count("WindowGroupLimit") >= 4
+    assert "Partial" in plan
+
+
+def test_topic_share_spreads_distinct_counting(spark, sf01):
+    plan = plan_of(jobs.topic_share(spark, sf01))
+    assert "hashpartitioning(topic" in plan and "id#" in plan.split("hashpartitioning(topic", 2)[-1][:80]

@@ -70,3 +70,12 @@ def test_rounding_rules(spark, values):
         assert row["b"] == round(v, 2) + 0.0
         half_up = decimal.Decimal(repr(v)).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
         assert row["c"] == float(half_up)
+
+
+def test_stale_writes_ignore_block_size(spark, sf01):
+    from starlens.operators.writelog import stale_writes
+    writes = tables.repo_writes(spark, sf01)
+    reference = spark_rows(stale_writes(writes, block_size=1 << 40))
+    assert reference
+    for size in (1, 7, 500):
+        assert spark_rows(stale_writes(writes, block_size=size)) == reference
