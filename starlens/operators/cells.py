@@ -126,6 +126,19 @@ def star_share(strict: DataFrame) -> DataFrame:
     return star_share_detail(strict).select("language", "year", "share_pct_stars")
 
 
+def star_histogram(repos: DataFrame) -> DataFrame:
+    """How heavy-tailed stars are in each cell: repositories per power-of-ten
+    bucket of known stars (bucket b holds 10^(b-1) <= stars < 10^b, bucket 0
+    holds 0 stars).  The bucket is computed on integers, so 999 and 1000 land
+    exactly where they should."""
+    stars = F.col("stars")
+    digits = F.length(stars.cast("string"))
+    bucket = F.when(stars <= 0, F.lit(0)).otherwise(digits).cast("int")
+    return (repos.where(has_cell(repos) & stars.isNotNull())
+            .groupBy("language", F.col("created_year").alias("year"), bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("repos"), F.sum("stars").alias("stars_sum")))
+
+
 def _year_window() -> Window:
     return Window.partitionBy("year")
 
@@ -198,3 +211,11 @@ SELECT language, year,
             ELSE CAST(stars_sum AS DOUBLE) / t * 100 END AS share_pct_stars
 FROM (SELECT *, sum(stars_sum) OVER (PARTITION BY year) AS t FROM ({STRICT_CELLS_SQL}) c) s
 """
+
+STAR_HISTOGRAM_SQL = """
+SELECT language, created_year AS year,
+       CAST(CASE WHEN stars <= 0 THEN 0 ELSE length(CAST(stars AS VARCHAR)) END AS INTEGER) AS bucket,
+       count(*) AS repos, CAST(sum(stars) AS BIGINT) AS stars_sum
+FROM repo_snapshot WHERE language IS NOT NULL AND created_year IS NOT NULL AND stars IS NOT NULL
+GROUP BY ALL
+"""

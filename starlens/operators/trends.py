@@ -85,6 +85,30 @@ def language_trend_slope(report: DataFrame) -> DataFrame:
         F.when(defined, icpt_num.cast("double") / det.cast("double")).alias("intercept"))
 
 
+def language_concentration(report: DataFrame) -> DataFrame:
+    """How concentrated each creation year is on few languages.
+
+    ``hhi`` is the Herfindahl-Hirschman index of the languages' repository
+    shares (sum of squared shares, 1 when one language has everything),
+    computed from exact integer sums so the only rounding is the final
+    division.  ``languages_for_half`` is the fewest languages, largest
+    first, that hold at least half of the year's repositories.
+    """
+    by_year = Window.partitionBy("year")
+    ranked = Window.partitionBy("year").orderBy(F.desc("n"), F.asc("language")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cells = (report.select("language", "year", F.col("repo_count").cast("decimal(38,0)").alias("n"))
+             .withColumn("total", F.sum("n").over(by_year))
+             .withColumn("running", F.sum("n").over(ranked))
+             .withColumn("before", F.col("running") - F.col("n")))
+    return cells.groupBy("year").agg(
+        F.count(F.lit(1)).alias("languages"),
+        F.max("total").cast("bigint").alias("repos"),
+        (F.sum(F.col("n") * F.col("n")).cast("double")
+         / (F.max("total") * F.max("total")).cast("double")).alias("hhi"),
+        F.count(F.when(F.col("before") * 2 < F.col("total"), 1)).alias("languages_for_half"))
+
+
 _REPORT_CELLS = """SELECT language, created_year AS year, count(*) AS repo_count,
        CAST(coalesce(sum(stars), 0) AS BIGINT) AS stars_sum
 FROM repo_snapshot WHERE language IS NOT NULL AND created_year IS NOT NULL
@@ -139,3 +163,14 @@ FROM (SELECT language, count(*) AS years,
                - CAST(sum(year) AS HUGEINT) * CAST(sum(year) AS HUGEINT) AS det
       FROM ({_REPORT_CELLS}) c GROUP BY language) s
 """
+
+LANGUAGE_CONCENTRATION_SQL = f"""
+SELECT year, count(*) AS languages, CAST(max(total) AS BIGINT) AS repos,
+       CAST(sum(CAST(repo_count AS HUGEINT) * repo_count) AS DOUBLE) / CAST(max(total) * max(total) AS DOUBLE) AS hhi,
+       count(*) FILTER (WHERE (running - repo_count) * 2 < total) AS languages_for_half
+FROM (SELECT *, CAST(sum(repo_count) OVER (PARTITION BY year) AS HUGEINT) AS total,
+             sum(repo_count) OVER (PARTITION BY year ORDER BY repo_count DESC, language
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+      FROM ({_REPORT_CELLS}) c) s
+GROUP BY year
+"""

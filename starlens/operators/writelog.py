@@ -95,6 +95,28 @@ def stale_writes(writes: DataFrame, block_size: int = STALE_BLOCK_SIZE) -> DataF
             .select("write_id", "id", "written_at", "newer_seen_at"))
 
 
+def first_seen_per_run(writes: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Per ingest run and ingester: repositories written, and how many of
+    them the log had never written in an earlier run (by run_id) and that
+    were not already in ``known`` (a table of ids, e.g. the snapshot).
+
+    Each repository is reduced to its first run with a partial ``min``
+    aggregate, so a busy repository costs one row per map task.
+    """
+    distinct = repo_writes(writes)
+    per_run = (distinct.groupBy("run_id", "ingester")
+               .agg(F.count_distinct("id").alias("repos")))
+    first = distinct.groupBy("id").agg(F.min("run_id").alias("first_run"))
+    if known is not None:
+        first = first.join(known.select("id").distinct(), "id", "left_anti")
+    firsts = (distinct.select("id", "run_id", "ingester").distinct()
+              .join(first.withColumnRenamed("first_run", "run_id"), ["id", "run_id"])
+              .groupBy("run_id", "ingester").agg(F.count(F.lit(1)).alias("first_seen")))
+    return (per_run.join(firsts, ["run_id", "ingester"], "left")
+            .select("run_id", "ingester", "repos",
+                    F.coalesce(F.col("first_seen"), F.lit(0).cast("bigint")).alias("first_seen")))
+
+
 # Reference SQL (DuckDB) over the write log.
 _DISTINCT_WRITES = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY write_id) AS _k
                    FROM repo_writes) d WHERE _k = 1)"""
@@ -144,3 +166,14 @@ SELECT ingester, language, CASE WHEN ingester = 'fetcher' THEN created_year ELSE
        count(*) AS writes, CAST(sum(stars) AS BIGINT) AS stars_sum
 FROM {_DISTINCT_WRITES} w GROUP BY ALL
 """
+
+FIRST_SEEN_PER_RUN_SQL = f"""
+WITH w AS (SELECT DISTINCT id, run_id, ingester FROM {_DISTINCT_WRITES} d WHERE id IS NOT NULL),
+first AS (SELECT id, min(run_id) AS first_run FROM w GROUP BY id
+          HAVING id NOT IN (SELECT id FROM repo_snapshot)),
+per_run AS (SELECT run_id, ingester, count(DISTINCT id) AS repos FROM w GROUP BY ALL),
+firsts AS (SELECT w.run_id, w.ingester, count(*) AS first_seen FROM w JOIN first f
+           ON w.id = f.id AND w.run_id = f.first_run GROUP BY ALL)
+SELECT p.run_id, p.ingester, p.repos, coalesce(f.first_seen, 0) AS first_seen
+FROM per_run p LEFT JOIN firsts f USING (run_id, ingester)
+"""

@@ -130,6 +130,21 @@ def share_growth(spark: SparkSession, root: str) -> DataFrame:
     return W.share_growth(C.cells(_repos(spark, root), K.STRICT))
 
 
+def language_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per creation year: how concentrated repositories are on few languages."""
+    return W.language_concentration(C.cells(_repos(spark, root), K.REPORT))
+
+
+def star_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories per power-of-ten star bucket in each (language, year) cell."""
+    return C.star_histogram(_repos(spark, root))
+
+
+def first_seen_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per ingest run: repositories written and those new to the log and the snapshot."""
+    return L.first_seen_per_run(tables.repo_writes(spark, root), _repos(spark, root))
+
+
 def language_trend_slope(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares trend of repository count against creation year per language."""
     return W.language_trend_slope(C.cells(_repos(spark, root), K.REPORT))
