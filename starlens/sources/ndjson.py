@@ -105,6 +105,27 @@ def scan_repos(lines: DataFrame) -> DataFrame:
             .select(*[typed(f).cast(COMPACT_REPO[f].dataType).alias(f) for f in COMPACT_FIELDS]))
 
 
+# A JSON number after a "stars" key, as spelled in the line.
+_STARS_NUMBER = '"stars"\\s*:\\s*(-?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+
+
+def _stars_as_written(line: F.Column, v: F.Column) -> F.Column:
+    """``stars`` as text: a number exactly as spelled in the line, a string
+    as its content, other values as JSON text.
+
+    The parsed value decides the type; the spelling is taken from the line
+    only from a ``"stars": <number>`` that reads back as the same number, so
+    a ``stars`` key inside a nested object is never picked up instead."""
+    parsed = J.any_as_text(v, "stars")
+    t = J.json_type(v, "stars")
+    numeric = (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE")
+    value = F.try_variant_get(v, "$.stars", "double")
+    spellings = F.filter(F.regexp_extract_all(line, F.lit(_STARS_NUMBER), 1),
+                         lambda s: s.try_cast("double") == value)
+    spelled = F.try_element_at(spellings, F.lit(-1))
+    return F.when(numeric & spelled.isNotNull(), spelled).otherwise(parsed)
+
+
 def scan_repos_tolerant(lines: DataFrame) -> DataFrame:
     """Lenient read: one row per line that is a JSON object; other lines
     are skipped.  ``stars`` is kept as text (numbers as written, strings as
@@ -114,7 +135,7 @@ def scan_repos_tolerant(lines: DataFrame) -> DataFrame:
 
     def typed(name: str) -> F.Column:
         if name == "stars":
-            return J.any_as_text(v, name)
+            return _stars_as_written(F.col("line"), v)
         if name == "created_year":
             return J.exact_int(v, name)
         if name in INTEGER_FIELDS:

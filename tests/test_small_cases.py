@@ -155,3 +155,12 @@ def test_views_order_published_datasets(spark, tmp_dir):
                                   "language string, year int, share_pct_stars double, share_pct double")
     got = [(r["position"], r["language"]) for r in order_market_share(share).collect()]
     assert got == [(1, "c"), (2, "a"), (3, "b")]
+
+
+def test_tolerant_scan_keeps_numbers_as_written(spark):
+    # Made-up lines spelling the same kinds of numbers in different ways.
+    lines = lines_df(spark, ['{"id": 1, "stars": 12.50}', '{"id": 2, "stars": 1e3}', '{"id": 3, "stars": 7}',
+                             '{"id": 4, "x": {"stars": 9.0}, "stars": 2.0}', '{"id": 5, "stars": "8"}',
+                             '{"id": 6, "stars": true}'])
+    got = {r["id"]: r["stars"] for r in ndjson.scan_repos_tolerant(lines).collect()}
+    assert got == {1: "12.50", 2: "1e3", 3: "7", 4: "2.0", 5: "8", 6: "true"}
