@@ -30,27 +30,31 @@ SMOOTHING = 1.0
 
 
 def repo_tokens(repos: DataFrame) -> DataFrame:
-    """``(id, token)`` rows: lower-cased words (two characters or more) of
-    the short name and the description, and each topic tag prefixed with
-    ``#``."""
+    """``(id, language, token)`` rows: lower-cased words (two characters or
+    more) of the short name and the description, and each topic tag
+    prefixed with ``#``."""
     rows = spread(repos)
     short_name = F.substring_index(F.coalesce(F.col("name"), F.lit("")), "/", -1)
     text = F.concat_ws(" ", short_name, F.coalesce(F.col("description"), F.lit("")))
-    words = rows.select("id", F.explode(F.split(F.lower(text), "[^\\p{L}\\p{N}]+")).alias("token"))
-    tags = rows.select("id", F.explode("topics").alias("tag")).select(
-        "id", F.concat(F.lit("#"), F.lower(F.col("tag"))).alias("token"))
+    words = rows.select("id", "language",
+                        F.explode(F.split(F.lower(text), "[^\\p{L}\\p{N}]+")).alias("token"))
+    tags = rows.select("id", "language", F.explode("topics").alias("tag")).select(
+        "id", "language", F.concat(F.lit("#"), F.lower(F.col("tag"))).alias("token"))
     return words.unionByName(tags).where(F.length("token") > 1)
 
 
 def token_bag(repos: DataFrame) -> DataFrame:
-    """``(id, language, token, k)``: how often each token occurs in each
-    repository, materialised once (reliable checkpoint) because training and
-    scoring both read it and tokenizing whole descriptions is the expensive
-    step."""
+    """``(id, language, token, k, n_tokens)``: how often each token occurs
+    in each repository and the repository's token count.
+
+    Materialised once (reliable checkpoint) because training and scoring
+    both read it and tokenizing whole descriptions is the expensive step.
+    Map-side combining reduces each repository's tokens before the shuffle.
+    """
     checkpoint_root(repos.sparkSession)
-    known = repos.select("id", "language")
-    return (repo_tokens(repos).groupBy("id", "token").agg(F.count(F.lit(1)).alias("k"))
-            .join(known, "id").checkpoint(eager=True))
+    counted = repo_tokens(repos).groupBy("id", "language", "token").agg(F.count(F.lit(1)).alias("k"))
+    return (counted.withColumn("n_tokens", F.sum("k").over(Window.partitionBy("id")))
+            .checkpoint(eager=True))
 
 
 def _has_language() -> F.Column:
@@ -90,28 +94,31 @@ def _best(label: str, score: str) -> F.Column:
 def predict_from_bag(bag: DataFrame, ids: DataFrame, classes: DataFrame, weights: DataFrame) -> DataFrame:
     """The most likely language of each repository in ``ids``:
     ``(id, language, score)``, from its token bag."""
-    length = bag.groupBy("id").agg(F.sum("k").alias("n_tokens"))
-    evidence = (bag.select("id", "token", "k").join(weights, "token")
-                .groupBy("id", "language").agg(F.sum(F.col("k") * F.col("weight")).alias("evidence")))
-    scored = (evidence.join(F.broadcast(classes), "language").join(length, "id")
+    evidence = (bag.select("id", "token", "k", "n_tokens").join(weights, "token")
+                .groupBy("id", "language").agg(F.sum(F.col("k") * F.col("weight")).alias("evidence"),
+                                                F.max("n_tokens").alias("n_tokens")))
+    scored = (evidence.join(F.broadcast(classes), "language")
               .select("id", "language",
                       (F.col("log_prior") + F.col("n_tokens") * F.col("log_unseen")
                        + F.col("evidence")).alias("score")))
     best = (scored.groupBy("id").agg(_best("language", "score").alias("_b"))
             .select("id", F.col("_b.label").alias("language"), F.col("_b.score").alias("score")))
     top = classes.orderBy(F.desc("log_prior"), F.asc("language")).first()
-    fallback_language = top["language"] if top else None
-    fallback_score = (F.lit(top["log_prior"]) + F.coalesce(F.col("n_tokens"), F.lit(0)) * F.lit(top["log_unseen"])
-                      if top else F.lit(None).cast("double"))
-    return (ids.select("id").join(length, "id", "left").join(best, "id", "left")
-            .select("id", F.coalesce(F.col("language"), F.lit(fallback_language)).alias("language"),
-                    F.coalesce(F.col("score"), fallback_score).alias("score")))
+    if top is None:
+        return ids.select("id", F.lit(None).cast("string").alias("language"),
+                          F.lit(None).cast("double").alias("score"))
+    # Repositories sharing no token with any class get the largest prior.
+    length = bag.select("id", "n_tokens").dropDuplicates(["id"])
+    fallback = F.lit(top["log_prior"]) + F.coalesce(F.col("n_tokens"), F.lit(0)) * F.lit(top["log_unseen"])
+    return (ids.select("id").join(best, "id", "left").join(length, "id", "left")
+            .select("id", F.coalesce(F.col("language"), F.lit(top["language"])).alias("language"),
+                    F.coalesce(F.col("score"), fallback).alias("score")))
 
 
 def language_inference(repos: DataFrame, alpha: float = SMOOTHING) -> DataFrame:
     """Predict the language of repositories that have none, learned from
     those that do: ``(id, name, predicted_language, score)``."""
-    bag = token_bag(repos)
+    bag = token_bag(repos.select("id", "name", "language", "description", "topics"))
     labeled = repos.where(_has_language()).select("id", "language")
     unlabeled = repos.where(F.col("language").isNull()).select("id", "name")
     classes, weights = train_on_bag(bag.where(_has_language()), labeled, alpha)

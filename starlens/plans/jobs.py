@@ -8,6 +8,8 @@ friends.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -385,8 +387,12 @@ def snapshot_load(spark: SparkSession, root: str, out: str | None = None) -> Dat
     folder, with the quarantined lines beside it) and return the table."""
     lines = tables.snapshot_lines(spark, root)
     target = out or scratch_path(spark, "snapshot-load")
-    write_new_table(ndjson.malformed_lines(lines), f"{target}/quarantine", inputs=[root])
-    return write_new_table(ndjson.snapshot_load(lines), f"{target}/repos", inputs=[root])
+    writes = [(ndjson.malformed_lines(lines), f"{target}/quarantine"),
+              (ndjson.snapshot_load(lines), f"{target}/repos")]
+    # The two writes are independent jobs; submit them together.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        written = list(pool.map(lambda w: write_new_table(w[0], w[1], inputs=[root]), writes))
+    return written[1]
 
 
 def snapshot_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
