@@ -78,7 +78,7 @@ def top_per_cohort(repos: DataFrame, n: int = COHORT_SAMPLE_N) -> DataFrame:
 
 
 def owner_portfolio(profiles: DataFrame, repos: DataFrame,
-                    limit: int = PORTFOLIO_LIMIT) -> DataFrame:
+                    limit: int = PORTFOLIO_LIMIT, owners: list[str] | None = None) -> DataFrame:
     """Each profile with up to ``limit`` of its repositories, most-starred
     first (null stars last, then smaller id).
 
@@ -86,7 +86,12 @@ def owner_portfolio(profiles: DataFrame, repos: DataFrame,
     Owners are reduced to their top ``limit`` repositories before anything is
     collected, so an owner of millions of repositories still yields one
     bounded array.  Profiles without repositories get an empty array.
+    With ``owners``, only those logins are looked up; an unknown login gives
+    no row.
     """
+    if owners is not None:
+        profiles = profiles.where(F.col("login").isin(list(owners)))
+        repos = repos.where(owner_of(F.col("name")).isin(list(owners)))
     owned = (repos.select(owner_of(F.col("name")).alias("owner"), "id", "name", "language", "stars")
              .where(F.col("owner").isNotNull()))
     kept = top_n_per_group(owned, ["owner"], [F.desc_nulls_last("stars"), F.asc("id")],

@@ -164,3 +164,22 @@ def test_tolerant_scan_keeps_numbers_as_written(spark):
                              '{"id": 6, "stars": true}'])
     got = {r["id"]: r["stars"] for r in ndjson.scan_repos_tolerant(lines).collect()}
     assert got == {1: "12.50", 2: "1e3", 3: "7", 4: "2.0", 5: "8", 6: "true"}
+
+
+def test_portfolio_for_chosen_owners(spark, sf01):
+    from starlens.operators.topk import owner_portfolio
+    from starlens.sources import tables
+    profiles, repos = tables.profiles(spark, sf01), tables.repo_snapshot(spark, sf01)
+    login = profiles.orderBy("login").first()["login"]
+    rows = owner_portfolio(profiles, repos, limit=3, owners=[login, "no-such-owner"]).collect()
+    assert [r["login"] for r in rows] == [login]
+    assert len(rows[0]["repos"]) <= 3
+
+
+def test_cohort_grid_filter(spark, sf01):
+    from starlens.operators.ingest import filter_cohorts_grid
+    from starlens.sources import tables
+    repos = tables.repo_snapshot(spark, sf01)
+    got = filter_cohorts_grid(repos, ["C", "C++"], [2020, 2021])
+    assert got.count() == repos.where("language IN ('C', 'C++') AND created_year IN (2020, 2021)").count()
+    assert got.where("language = 'C#'").count() == 0
