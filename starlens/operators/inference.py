@@ -127,20 +127,79 @@ def language_inference(repos: DataFrame, alpha: float = SMOOTHING) -> DataFrame:
             .select("id", "name", F.col("language").alias("predicted_language"), "score"))
 
 
-def held_out_accuracy(repos: DataFrame, test_share: int = 5, alpha: float = SMOOTHING) -> DataFrame:
-    """Accuracy on labeled repositories held out from training (one in
-    ``test_share`` by a hash of the id), beside the accuracy of always
-    guessing the most common language: ``(tested, accuracy, baseline)``."""
-    labeled = repos.where(_has_language())
-    held = F.pmod(F.xxhash64("id"), F.lit(test_share)) == 0
-    bag = token_bag(labeled)
-    train_docs = labeled.where(~held).select("id", "language")
-    test_docs = labeled.where(held).select("id", F.col("language").alias("truth"))
-    classes, weights = train_on_bag(bag.where(~held), train_docs, alpha)
-    guesses = predict_from_bag(bag.where(held), test_docs, classes, weights)
-    majority = train_docs.groupBy("language").count().orderBy(F.desc("count"), "language").first()
-    common = majority["language"] if majority else None
-    joined = test_docs.join(guesses, "id")
-    return joined.agg(F.count(F.lit(1)).alias("tested"),
-                      F.avg((F.col("language") == F.col("truth")).cast("double")).alias("accuracy"),
-                      F.avg((F.col("truth") == F.lit(common)).cast("double")).alias("baseline"))
+def cross_validated_predictions(repos: DataFrame, folds: int = 5, alpha: float = SMOOTHING) -> DataFrame:
+    """K-fold cross-validated predictions for every labeled repository:
+    ``(id, fold, language, guess, majority)``.
+
+    Repositories are assigned to ``folds`` folds by a hash of their id; each
+    is scored by the model trained on the other folds, so every labeled
+    repository is tested exactly once.  All folds are trained in one pass:
+    a fold's training counts are the total counts minus the fold's own
+    counts.  ``majority`` is the training folds' most common language, the
+    guess for a repository sharing no token with any class.
+    """
+    labeled = repos.where(_has_language()).select("id", "name", "language", "description", "topics")
+    fold = F.pmod(F.xxhash64("id"), F.lit(folds)).cast("int")
+    docs = labeled.select("id", "language", fold.alias("fold"))
+    bag = token_bag(labeled).join(docs.select("id", "fold"), "id")
+
+    # Token counts overall and per fold; a fold's model uses the difference,
+    # needed only for tokens that occur in the fold's own repositories.
+    in_fold = bag.groupBy("fold", "token", "language").agg(F.sum("k").alias("n_fold"))
+    overall = in_fold.groupBy("token", "language").agg(F.sum("n_fold").alias("n_all"))
+    weights = (bag.select("fold", "token").distinct().join(overall, "token")
+               .join(in_fold, ["fold", "token", "language"], "left")
+               .withColumn("n", F.col("n_all") - F.coalesce(F.col("n_fold"), F.lit(0)))
+               .where(F.col("n") > 0)
+               .select("fold", "token", "language",
+                       F.log((F.col("n") + F.lit(alpha)) / F.lit(alpha)).alias("weight")))
+
+    # Per fold: each class's training repositories and tokens, and the
+    # training vocabulary (every token except those seen only in the fold).
+    token_folds = in_fold.groupBy("token").agg(F.count_distinct("fold").alias("_folds"),
+                                               F.min("fold").alias("_first"))
+    vocab_all = token_folds.count()
+    only_here = (token_folds.where(F.col("_folds") == 1).groupBy(F.col("_first").alias("fold"))
+                 .agg(F.count(F.lit(1)).alias("_only")))
+    class_docs = docs.groupBy("fold", "language").agg(F.count(F.lit(1)).alias("d_fold"))
+    class_tokens = in_fold.groupBy("fold", "language").agg(F.sum("n_fold").alias("t_fold"))
+    every_fold = F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold")
+    per_class = (class_docs.groupBy("language").agg(F.sum("d_fold").alias("d_all"))
+                 .join(class_tokens.groupBy("language").agg(F.sum("t_fold").alias("t_all")), "language", "left")
+                 .select("language", "d_all", "t_all", every_fold)
+                 .join(class_docs, ["fold", "language"], "left")
+                 .join(class_tokens, ["fold", "language"], "left")
+                 .join(F.broadcast(only_here), "fold", "left")
+                 .select("fold", "language",
+                         (F.col("d_all") - F.coalesce(F.col("d_fold"), F.lit(0))).alias("d_train"),
+                         (F.coalesce(F.col("t_all"), F.lit(0))
+                          - F.coalesce(F.col("t_fold"), F.lit(0))).alias("t_train"),
+                         (F.lit(vocab_all) - F.coalesce(F.col("_only"), F.lit(0))).alias("vocab"))
+                 .where(F.col("d_train") > 0))
+    classes = per_class.select(
+        "fold", "language", "d_train",
+        F.log(F.col("d_train") / F.sum("d_train").over(Window.partitionBy("fold"))).alias("log_prior"),
+        F.log(F.lit(alpha) / (F.col("t_train") + F.lit(alpha) * F.col("vocab"))).alias("log_unseen"))
+    majority = (classes.groupBy("fold").agg(_best("language", "d_train").alias("_m"))
+                .select("fold", F.col("_m.label").alias("majority")))
+
+    evidence = (bag.select("id", "fold", "token", "k", "n_tokens").join(weights, ["fold", "token"])
+                .groupBy("id", "fold", "language")
+                .agg(F.sum(F.col("k") * F.col("weight")).alias("evidence"), F.max("n_tokens").alias("n_tokens")))
+    scored = (evidence.join(F.broadcast(classes), ["fold", "language"])
+              .select("id", "language", (F.col("log_prior") + F.col("n_tokens") * F.col("log_unseen")
+                                         + F.col("evidence")).alias("score")))
+    best = (scored.groupBy("id").agg(_best("language", "score").alias("_b"))
+            .select("id", F.col("_b.label").alias("guess")))
+    return (docs.join(best, "id", "left").join(F.broadcast(majority), "fold", "left")
+            .select("id", "fold", "language", F.coalesce(F.col("guess"), F.col("majority")).alias("guess"),
+                    "majority"))
+
+
+def cross_validated_accuracy(repos: DataFrame, folds: int = 5, alpha: float = SMOOTHING) -> DataFrame:
+    """Cross-validated accuracy over every labeled repository beside the
+    majority-class baseline: ``(tested, accuracy, baseline)``."""
+    judged = cross_validated_predictions(repos, folds, alpha)
+    return judged.agg(F.count(F.lit(1)).alias("tested"),
+                      F.avg((F.col("guess") == F.col("language")).cast("double")).alias("accuracy"),
+                      F.avg((F.col("majority") == F.col("language")).cast("double")).alias("baseline"))

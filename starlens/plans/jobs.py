@@ -473,6 +473,6 @@ def language_inference(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_inference_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out accuracy of the language classifier beside the majority
-    baseline, over the snapshot's labeled repositories."""
-    return N.held_out_accuracy(_repos(spark, root))
+    """Cross-validated accuracy of the language classifier over every
+    labeled repository, beside the majority baseline."""
+    return N.cross_validated_accuracy(_repos(spark, root))
