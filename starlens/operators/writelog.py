@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlens.functions.text import owner_of
+
 # Width of an arrival-order block in ``stale_writes``: a block holds at most
 # this many writes, whatever repository they belong to.
 STALE_BLOCK_SIZE = 1 << 16
@@ -117,6 +119,33 @@ def first_seen_per_run(writes: DataFrame, known: DataFrame | None = None) -> Dat
                     F.coalesce(F.col("first_seen"), F.lit(0).cast("bigint")).alias("first_seen")))
 
 
+def owner_growth(writes: DataFrame) -> DataFrame:
+    """Per owner and ingest run: repositories written in the run, the sum of
+    their latest star counts in that run, and the change from the owner's
+    previous run (by run_id) that wrote any of its repositories.
+
+    The owner is a collector write's ``owner``, else the part of ``name``
+    (or ``full_name``) before the first ``/``.  Writes without an owner or
+    without stars are left out.  Each (owner, run, repository) is reduced
+    with a partial ``max_by`` first, so an owner of millions of repositories
+    is never one task; the per-owner window then spans one row per run.
+    """
+    owner = F.coalesce(F.col("owner"), owner_of(F.col("name")), owner_of(F.col("full_name")))
+    latest = (repo_writes(writes).where(F.col("stars").isNotNull())
+              .select(owner.alias("owner"), "run_id", "id", "stars", "written_at", "write_id")
+              .where(F.col("owner").isNotNull())
+              .groupBy("owner", "run_id", "id")
+              .agg(F.max_by("stars", _event_order()).alias("stars")))
+    per_run = latest.groupBy("owner", "run_id").agg(F.count(F.lit(1)).alias("repos"),
+                                                     F.sum("stars").alias("stars"))
+    w = Window.partitionBy("owner").orderBy("run_id")
+    return (per_run.withColumn("prev_repos", F.lag("repos").over(w))
+            .withColumn("prev_stars", F.lag("stars").over(w))
+            .select("owner", "run_id", "repos", "stars",
+                    (F.col("repos") - F.col("prev_repos")).alias("repos_change"),
+                    (F.col("stars") - F.col("prev_stars")).alias("stars_change")))
+
+
 # Reference SQL (DuckDB) over the write log.
 _DISTINCT_WRITES = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY write_id) AS _k
                    FROM repo_writes) d WHERE _k = 1)"""
@@ -177,3 +206,18 @@ firsts AS (SELECT w.run_id, w.ingester, count(*) AS first_seen FROM w JOIN first
 SELECT p.run_id, p.ingester, p.repos, coalesce(f.first_seen, 0) AS first_seen
 FROM per_run p LEFT JOIN firsts f USING (run_id, ingester)
 """
+
+OWNER_GROWTH_SQL = f"""
+WITH w AS (SELECT *, coalesce(owner,
+                     CASE WHEN strpos(name, '/') > 0 THEN split_part(name, '/', 1) END,
+                     CASE WHEN strpos(full_name, '/') > 0 THEN split_part(full_name, '/', 1) END) AS who
+           FROM {_DISTINCT_WRITES} d WHERE id IS NOT NULL AND stars IS NOT NULL),
+latest AS (SELECT who, run_id, id, arg_max(stars, (written_at, write_id)) AS stars
+           FROM w WHERE who IS NOT NULL GROUP BY ALL),
+per_run AS (SELECT who AS owner, run_id, count(*) AS repos, CAST(sum(stars) AS BIGINT) AS stars
+            FROM latest GROUP BY ALL)
+SELECT owner, run_id, repos, stars,
+       repos - lag(repos) OVER (PARTITION BY owner ORDER BY run_id) AS repos_change,
+       stars - lag(stars) OVER (PARTITION BY owner ORDER BY run_id) AS stars_change
+FROM per_run
+"""

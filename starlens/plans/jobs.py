@@ -142,6 +142,11 @@ def star_histogram(spark: SparkSession, root: str) -> DataFrame:
     return C.star_histogram(_repos(spark, root))
 
 
+def owner_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Per owner and ingest run: repositories written, their stars, and the change from the previous run."""
+    return L.owner_growth(tables.repo_writes(spark, root))
+
+
 def first_seen_per_run(spark: SparkSession, root: str) -> DataFrame:
     """Per ingest run: repositories written and those new to the log and the snapshot."""
     return L.first_seen_per_run(tables.repo_writes(spark, root), _repos(spark, root))
