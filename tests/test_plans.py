@@ -26,9 +26,10 @@ def test_no_python_in_plan(spark, sf01, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_share_reads_table_once(spark, sf01):
-    plan = plan_of(jobs.market_share(spark, sf01))
-    assert plan.count("FileScan parquet") == 1
+@pytest.mark.parametrize("job", [jobs.market_share, jobs.star_share, jobs.share_growth],
+                         ids=["market_share", "star_share", "share_growth"])
+def test_shares_read_table_once(spark, sf01, job):
+    assert plan_of(job(spark, sf01)).count("FileScan parquet") == 1
 
 
 def test_filters_and_pruning_reach_scan(spark, sf01):
