@@ -85,3 +85,35 @@ LANG_YEAR_COUNTS = T.StructType([
     T.StructField("repo_count", T.LongType()),
     T.StructField("stars_sum", T.LongType()),
 ])
+
+# An export file line as landed in a table.
+SNAPSHOT_LINE = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
+# A repository owner (user or organization).
+PROFILE = T.StructType([
+    T.StructField("login", T.StringType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("display_name", T.StringType()),
+    T.StructField("bio", T.StringType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("followers", T.LongType()),
+    T.StructField("following", T.LongType()),
+    T.StructField("public_repos", T.LongType()),
+    T.StructField("created_at", T.TimestampType()),
+    T.StructField("fetched_at", T.TimestampType()),
+])
+
+# One planned request cell of an ingester.
+CRAWL_PLAN = T.StructType([
+    T.StructField("plan_id", T.LongType()),
+    T.StructField("ingester", T.StringType()),
+    T.StructField("query_language", T.StringType()),
+    T.StructField("query_year", T.IntegerType()),
+    T.StructField("max_pages", T.IntegerType()),
+    T.StructField("per_page", T.IntegerType()),
+])

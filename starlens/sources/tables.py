@@ -1,15 +1,25 @@
 """Parquet tables of the repository data model.
 
 A table named ``name`` lives at ``<root>/<name>.parquet``.  Reads are lazy, so
-Catalyst prunes columns and pushes filters into the Parquet scan.
+Catalyst prunes columns and pushes filters into the Parquet scan.  Every
+table is read with its declared schema: nothing is inferred, and no file
+footer is read just to plan a query.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("repo_snapshot", "repo_writes", "search_pages", "snapshot_lines",
-          "profiles", "crawl_plan")
+from starlens.schemas import COMPACT_REPO, CRAWL_PLAN, PROFILE, REPO_WRITE, SEARCH_PAGE, SNAPSHOT_LINE
+
+SCHEMAS = {
+    "repo_snapshot": COMPACT_REPO,
+    "repo_writes": REPO_WRITE,
+    "search_pages": SEARCH_PAGE,
+    "snapshot_lines": SNAPSHOT_LINE,
+    "profiles": PROFILE,
+    "crawl_plan": CRAWL_PLAN,
+}
 
 
 def table_path(root: str, name: str) -> str:
@@ -17,8 +27,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read the Parquet table ``name`` under ``root`` with its declared
+    schema (any other table is read with the schema in its files)."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(root, name))
 
 
 def repo_snapshot(spark: SparkSession, root: str) -> DataFrame:
