@@ -114,7 +114,12 @@ def spread(df):
     """
     if df.isStreaming:
         return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as is.
+        return df
+    if partitions >= parallelism:
         return df
     return df.repartition(parallelism)
