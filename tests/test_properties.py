@@ -79,3 +79,19 @@ def test_stale_writes_ignore_block_size(spark, sf01):
     assert reference
     for size in (1, 7, 500):
         assert spark_rows(stale_writes(writes, block_size=size)) == reference
+
+
+def test_positions_follow_the_order_across_partitions(spark):
+    from starlens.plans.views import with_position
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        rows = [(i, (i * 7919) % 1013, f"k{(i * 31) % 97}") for i in range(3000)]
+        df = spark.createDataFrame(rows, "id bigint, score bigint, label string").repartition(13)
+        got = with_position(df, [F.desc("score"), F.asc("label"), F.asc("id")])
+        out = {r["id"]: r["position"] for r in got.collect()}
+    finally:
+        spark.conf.set(key, previous)
+    expected = sorted(rows, key=lambda r: (-r[1], r[2], r[0]))
+    assert [out[r[0]] for r in expected] == list(range(1, len(rows) + 1))
