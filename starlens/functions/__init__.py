@@ -8,3 +8,7 @@ from starlens.functions.numeric import (
     finite_or_null, number_or_zero, pct_change, pct_of, round_exact,
     round_half_up_shortest, round_scaled)
 from starlens.functions.text import first_non_empty, owner_of, thousands, year_of, year_span
+
+__all__ = ["finite_or_null", "number_or_zero", "pct_change", "pct_of", "round_exact",
+           "round_half_up_shortest", "round_scaled", "first_non_empty", "owner_of", "thousands",
+           "year_of", "year_span"]
