@@ -151,6 +151,28 @@ def search_truncation(pages: DataFrame, plan: DataFrame) -> DataFrame:
         F.greatest(reachable - F.col("collected"), F.lit(0).cast("bigint")).alias("lost_to_failures"))
 
 
+def plan_coverage(pages: DataFrame, plan: DataFrame) -> DataFrame:
+    """How well the landed crawls cover the plan, per (ingester, language,
+    year) cell: ``planned`` says whether the cell is in the plan, ``runs`` is
+    how many ingest runs the ingester made, ``runs_crawled`` how many of
+    them requested the cell, and ``first_run``/``last_run`` the runs that
+    did.  Cells crawled without being planned appear with ``planned`` false.
+
+    Only grouped counts and key joins: no run is paired with every cell.
+    """
+    crawled = pages.groupBy(*PLAN_KEYS).agg(F.count_distinct("run_id").alias("runs_crawled"),
+                                            F.min("run_id").alias("first_run"),
+                                            F.max("run_id").alias("last_run"))
+    runs = pages.groupBy("ingester").agg(F.count_distinct("run_id").alias("runs"))
+    planned = plan.select(*PLAN_KEYS).distinct().withColumn("planned", F.lit(True))
+    return (planned.join(crawled, PLAN_KEYS, "full_outer")
+            .join(runs, "ingester", "left")
+            .select(*PLAN_KEYS, F.coalesce(F.col("planned"), F.lit(False)).alias("planned"),
+                    F.coalesce(F.col("runs"), F.lit(0)).cast("bigint").alias("runs"),
+                    F.coalesce(F.col("runs_crawled"), F.lit(0)).cast("bigint").alias("runs_crawled"),
+                    "first_run", "last_run"))
+
+
 # Reference SQL (DuckDB).
 PAGE_RETRIES_SQL = """
 SELECT run_id, ingester, query_language, query_year, page, count(*) AS attempts,
@@ -228,3 +250,20 @@ LEFT JOIN rep r USING (run_id, ingester, query_language, query_year)
 LEFT JOIN col o USING (run_id, ingester, query_language, query_year)
 LEFT JOIN caps c USING (ingester, query_language, query_year)
 """
+
+PLAN_COVERAGE_SQL = """
+WITH crawled AS (SELECT ingester, query_language, query_year, count(DISTINCT run_id) AS runs_crawled,
+                        min(run_id) AS first_run, max(run_id) AS last_run
+                 FROM search_pages GROUP BY ALL),
+runs AS (SELECT ingester, count(DISTINCT run_id) AS runs FROM search_pages GROUP BY ingester),
+planned AS (SELECT DISTINCT ingester, query_language, query_year, true AS planned FROM crawl_plan),
+cells AS (SELECT coalesce(p.ingester, c.ingester) AS ingester,
+                 coalesce(p.query_language, c.query_language) AS query_language,
+                 coalesce(p.query_year, c.query_year) AS query_year,
+                 coalesce(p.planned, false) AS planned, c.runs_crawled, c.first_run, c.last_run
+          FROM planned p FULL OUTER JOIN crawled c
+            ON p.ingester = c.ingester AND p.query_language = c.query_language AND p.query_year = c.query_year)
+SELECT cells.ingester, query_language, query_year, planned, CAST(coalesce(runs, 0) AS BIGINT) AS runs,
+       CAST(coalesce(runs_crawled, 0) AS BIGINT) AS runs_crawled, first_run, last_run
+FROM cells LEFT JOIN runs ON cells.ingester = runs.ingester
+"""

@@ -365,6 +365,11 @@ def consumed_pages(spark: SparkSession, root: str) -> DataFrame:
     return R.consumed_pages(tables.search_pages(spark, root), tables.crawl_plan(spark, root))
 
 
+def plan_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per planned or crawled cell: how many of the ingester's runs requested it."""
+    return R.plan_coverage(tables.search_pages(spark, root), tables.crawl_plan(spark, root))
+
+
 def search_truncation(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl: how many items the page cap hid and how many failures cost."""
     return R.search_truncation(tables.search_pages(spark, root), tables.crawl_plan(spark, root))
