@@ -106,3 +106,29 @@ def test_top_language_prefers_more_repositories(spark):
     cells = spark.createDataFrame([("X", 2020, 1, 10), ("Y", 2020, 3, 10), ("", 2020, 9, 99)],
                                   "language string, year int, repo_count bigint, stars_sum bigint")
     assert M.top_language(cells).collect()[0][0] == "Y"
+
+
+def test_profile_samples_languages_by_code_point(spark):
+    # Made-up languages differing only in case and punctuation.
+    names = ["b", "B", "a", "C#", "C", "C++", "Go", "go", "Rust", "Zig", "Élan", "D", "x"]
+    data = [(i, f"o/r{i}", lang, 2020 + (i % 3), [], i, 0, None, None, None, None)
+            for i, lang in enumerate(names)] + [(99, "o/none", None, None, None, None, None, None, None, None, None)]
+    row = M.dataset_profile(spark.createDataFrame(data, COMPACT_REPO)).collect()[0]
+    assert row["row_count"] == len(names) + 1
+    assert row["years"] == [2020, 2021, 2022]
+    assert row["languages"] == sorted(names, key=lambda s: [ord(ch) for ch in s])[:10]
+    assert row["columns"][:3] == ["id", "name", "language"]
+
+
+def test_top_repos_ties_put_null_names_last(spark):
+    # Made-up repositories that tie on stars.
+    data = [(3, None, "X", 2020, [], 50, 1, None, None, None, None),
+            (2, "b/z", "X", 2020, [], 50, 1, None, None, None, None),
+            (1, "a/z", "X", 2020, [], 50, 1, None, None, None, None),
+            (4, None, "X", 2020, [], 50, 1, None, None, None, None),
+            (5, "c/c", "X", 2020, [], None, 1, None, None, None, None)]
+    repos = spark.createDataFrame(data, COMPACT_REPO)
+    got = [(r["name"], r["stars"]) for r in T.top_repos(repos, REPORT, 5).collect()]
+    assert got == [("a/z", 50), ("b/z", 50), (None, 50), (None, 50), ("c/c", 0)]
+    strict = [r["name"] for r in T.top_repos(repos, STRICT, 5).collect()]
+    assert strict == ["a/z", "b/z", None, None, "c/c"]
