@@ -23,6 +23,7 @@ SCHEMAS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """The folder of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -36,24 +37,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def repo_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The exported repository table (compact records, one row per id)."""
     return read_table(spark, root, "repo_snapshot")
 
 
 def repo_writes(spark: SparkSession, root: str) -> DataFrame:
+    """The log of repository documents written by ingest runs."""
     return read_table(spark, root, "repo_writes")
 
 
 def search_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Landed search responses, one row per request."""
     return read_table(spark, root, "search_pages")
 
 
 def snapshot_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw NDJSON export, one row per physical line."""
     return read_table(spark, root, "snapshot_lines")
 
 
 def profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Repository owners (users and organizations)."""
     return read_table(spark, root, "profiles")
 
 
 def crawl_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What each ingester requests: one row per (ingester, language, year)."""
     return read_table(spark, root, "crawl_plan")
