@@ -183,3 +183,32 @@ def test_cohort_grid_filter(spark, sf01):
     got = filter_cohorts_grid(repos, ["C", "C++"], [2020, 2021])
     assert got.count() == repos.where("language IN ('C', 'C++') AND created_year IN (2020, 2021)").count()
     assert got.where("language = 'C#'").count() == 0
+
+
+def test_ingest_applies_items_in_fetch_order_and_is_idempotent(spark):
+    import datetime
+
+    from starlens.operators.ingest import collector_ingest, fetcher_ingest
+    t = datetime.datetime(2026, 1, 1)
+
+    def landed(page_id, minutes, ingester, items):
+        body = json.dumps({"items": items})
+        return (page_id, 1, ingester, "Go", 2025, 1, t + datetime.timedelta(minutes=minutes), 200, body)
+
+    # Made-up pages: the later fetch wins, and within a page the later item.
+    pages = spark.createDataFrame([
+        landed(2, 5, "fetcher", [{"id": 1, "stargazers_count": 10}, {"id": 1, "stargazers_count": 11}]),
+        landed(1, 9, "fetcher", [{"id": 1, "stargazers_count": 12}]),
+        landed(3, 1, "collector", [{"id": 7, "stargazers_count": 1}]),
+        landed(4, 2, "collector", [{"id": 7, "stargazers_count": 2, "owner": None}]),
+    ], SEARCH_PAGE)
+    table = spark.createDataFrame([(1, "old", "C", 2000, [], 0, 0, "", 0, 0, 0),
+                                   (2, "keep", "C", 2001, [], 3, 0, "", 0, 0, 0)], COMPACT_REPO)
+    once = {r["id"]: r for r in fetcher_ingest(table, pages).collect()}
+    assert once[1]["stars"] == 12 and once[1]["name"] is None and once[1]["language"] == "Go"
+    assert once[2]["name"] == "keep"
+    twice = {r["id"]: r for r in fetcher_ingest(fetcher_ingest(table, pages), pages).collect()}
+    assert twice == once
+    collected = {r["id"]: r for r in collector_ingest(pages).collect()}
+    assert collected[7]["stars"] == 2 and collected[7]["owner"] is None
+    assert collected[7]["collected_at"] == "2026-01-01T00:02:00.000000"
