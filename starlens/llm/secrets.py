@@ -51,10 +51,12 @@ def pairs(strings: list[str]) -> np.ndarray:
 
 def log_ratios(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """By how much a step from one character to the next speaks for a random
-    string: the difference of the two models' log-probabilities."""
+    string: the difference of the two models' log-probabilities.  After a character
+    that is rare in the samples, a model relies on how common the next one is."""
     def model(counts: np.ndarray) -> np.ndarray:
-        table = counts.reshape(EDGE + 1, EDGE + 1)[:, :EDGE] + 0.5
-        return np.log(table / table.sum(1, keepdims=True))
+        table = counts.reshape(EDGE + 1, EDGE + 1)[:, :EDGE]
+        common = (table.sum(0) + 0.5) / (table.sum() + 0.5 * EDGE)
+        return np.log((table + 5 * common) / (table.sum(1, keepdims=True) + 5))
 
     return model(random) - model(ordinary)
 
@@ -70,14 +72,15 @@ def train(samples: DataFrame) -> np.ndarray:
 
     Every row counts; each task sends on one table of character pairs for each
     label, so what reaches the driver is as large for any number of samples.
-    Strings that are missing or empty or hold other characters are passed over.
+    Rows without a label, and strings that are missing or empty or hold other
+    characters, are passed over.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((2, (EDGE + 1) ** 2), np.int64)
         for x in batches:
             x = x[x["string"].str.fullmatch(f"[{re.escape(ALPHABET)}]+", na=False)]
             for label in (0, 1):
-                sums[label] += pairs(x.loc[x["random"].fillna(False).astype(bool) == bool(label), "string"].tolist())
+                sums[label] += pairs(x.loc[x["random"] == bool(label), "string"].tolist())
         label, pair = sums.nonzero()
         yield pd.DataFrame({"label": label, "pair": pair, "n": sums[label, pair]})
 
