@@ -65,4 +65,5 @@ def token_count(text: str | Column = "text", path: str | None = None) -> Column:
             made.append(WordCounts(encoding(ranks)))
         return texts.map(made[0].tokens).astype("int64")
 
-    return count(text)
+    # So called, a text is encoded once, and not again for each filter on its length.
+    return count.asNondeterministic()(text)
