@@ -9,13 +9,23 @@ type instead of coercing it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_END = "~end~"
+
 
 def parse(text: Column) -> Column:
-    """Parse JSON text to a VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text to a VARIANT; null when the text is not valid JSON.
+
+    Spark's parser stops after the first value.  So the text is parsed as the first
+    of two array elements: anything after its value breaks the array or moves the
+    second element.  Of a repeated key the last value counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == _END) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:
@@ -70,12 +80,11 @@ def lenient_long(v: Column, key: str) -> Column:
     toward zero; any other text, boolean, array or object gives null."""
     t = json_type(v, key)
     whole = F.try_variant_get(v, f"$.{key}", "bigint")
-    numeric = t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
-    from_number = F.try_variant_get(v, f"$.{key}", "decimal(38,9)").try_cast("bigint")
+    digits = F.substring_index(F.try_variant_get(v, f"$.{key}", "string"), ".", 1)
     return (F.when(t == "BIGINT", whole)
             .when(t == "STRING", F.try_variant_get(v, f"$.{key}", "string").try_cast("bigint"))
-            .when(numeric, F.coalesce(from_number,
-                                      F.try_variant_get(v, f"$.{key}", "double").try_cast("bigint"))))
+            .when(t.startswith("DECIMAL"), digits.try_cast("bigint"))
+            .when(t.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, f"$.{key}", "double").try_cast("bigint")))
 
 
 def lenient_int(v: Column, key: str) -> Column:

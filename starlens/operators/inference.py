@@ -6,17 +6,16 @@ description.  Tokens are counted per repository once and
 materialised; training is then two grouped counts over that bag.  Scoring joins each
 document's token counts to the per-token class weights and sums per
 (document, class), so no step gathers documents or the model on one
-machine, and a document is only scored against classes it shares a token
-with.
+machine.
 
 With Laplace smoothing ``alpha``, the log-likelihood of class c is
 
     log prior(c) + n(doc) * log(alpha / Z(c)) + sum_t n(t, doc) * log((count(t, c) + alpha) / alpha)
 
 where Z(c) = tokens of c + alpha * vocabulary size.  The sum only has terms
-for tokens seen with c, which is exactly what the join yields.  The
-candidates for a document are the classes sharing at least one token with
-it; a document sharing none gets the class with the largest prior.
+for tokens seen with c, which is exactly what the join yields.  For classes that
+share no token with a document it is empty, and their scores follow from the
+document's length alone; the best of them competes with the others.
 """
 
 from __future__ import annotations
@@ -24,23 +23,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlens.session import checkpoint_root, spread
+from starlens.session import checkpoint_root
 
 SMOOTHING = 1.0
 
 
 def repo_tokens(repos: DataFrame) -> DataFrame:
-    """``(id, language, token)`` rows: lower-cased words (two characters or
-    more) of the short name and the description, and each topic tag
+    """``(id, language, token)`` rows: lower-cased words of the short name and the description, and each topic tag
     prefixed with ``#``."""
-    rows = spread(repos)
+    rows = repos
     short_name = F.substring_index(F.coalesce(F.col("name"), F.lit("")), "/", -1)
     text = F.concat_ws(" ", short_name, F.coalesce(F.col("description"), F.lit("")))
     words = rows.select("id", "language",
                         F.explode(F.split(F.lower(text), "[^\\p{L}\\p{N}]+")).alias("token"))
     tags = rows.select("id", "language", F.explode("topics").alias("tag")).select(
         "id", "language", F.concat(F.lit("#"), F.lower(F.col("tag"))).alias("token"))
-    return words.unionByName(tags).where(F.length("token") > 1)
+    return words.unionByName(tags).where(~F.col("token").isin("", "#"))
 
 
 def token_bag(repos: DataFrame) -> DataFrame:
@@ -91,28 +89,38 @@ def _best(label: str, score: str) -> F.Column:
                     F.struct((-F.col(score)).alias("s"), F.col(label).alias("l")))
 
 
+def _decided(docs: DataFrame, bag: DataFrame, scored: DataFrame, classes: DataFrame) -> DataFrame:
+    """``docs`` (id, fold) with the language of the highest score, ties to the
+    smaller name, and that score.
+
+    ``scored`` has the classes that share tokens with a document; the scores of the
+    others are taken from the fold's list of classes.
+    """
+    rank = lambda score, language: F.struct((-score).alias("s"), language.alias("l"))
+    best = scored.groupBy("id").agg(F.min(rank(F.col("score"), F.col("language"))).alias("_best"))
+    lengths = bag.groupBy("id").agg(F.max("n_tokens").alias("n_tokens"))
+    tables = classes.groupBy("fold").agg(F.collect_list(F.struct("language", "log_prior", "log_unseen")).alias("_classes"))
+    n = F.coalesce(F.col("n_tokens"), F.lit(0))
+    alone = F.array_min(F.transform("_classes", lambda c: rank(c["log_prior"] + n * c["log_unseen"], c["language"])))
+    picked = F.least(F.coalesce("_best", alone), F.coalesce(alone, "_best"))
+    return (docs.join(best, "id", "left").join(lengths, "id", "left").join(tables, "fold", "left")
+            .withColumn("_pick", picked)
+            .select(*docs.columns, F.col("_pick.l").alias("guess"), (-F.col("_pick.s")).alias("score")))
+
+
 def predict_from_bag(bag: DataFrame, ids: DataFrame, classes: DataFrame, weights: DataFrame) -> DataFrame:
     """The most likely language of each repository in ``ids``:
     ``(id, language, score)``, from its token bag."""
     evidence = (bag.select("id", "token", "k", "n_tokens").join(weights, "token")
                 .groupBy("id", "language").agg(F.sum(F.col("k") * F.col("weight")).alias("evidence"),
                                                 F.max("n_tokens").alias("n_tokens")))
-    scored = (evidence.join(F.broadcast(classes), "language")
+    scored = (evidence.join(classes, "language")
               .select("id", "language",
                       (F.col("log_prior") + F.col("n_tokens") * F.col("log_unseen")
                        + F.col("evidence")).alias("score")))
-    best = (scored.groupBy("id").agg(_best("language", "score").alias("_b"))
-            .select("id", F.col("_b.label").alias("language"), F.col("_b.score").alias("score")))
-    top = classes.orderBy(F.desc("log_prior"), F.asc("language")).first()
-    if top is None:
-        return ids.select("id", F.lit(None).cast("string").alias("language"),
-                          F.lit(None).cast("double").alias("score"))
-    # Repositories sharing no token with any class get the largest prior.
-    length = bag.select("id", "n_tokens").dropDuplicates(["id"])
-    fallback = F.lit(top["log_prior"]) + F.coalesce(F.col("n_tokens"), F.lit(0)) * F.lit(top["log_unseen"])
-    return (ids.select("id").join(best, "id", "left").join(length, "id", "left")
-            .select("id", F.coalesce(F.col("language"), F.lit(top["language"])).alias("language"),
-                    F.coalesce(F.col("score"), fallback).alias("score")))
+    one = F.lit(0).alias("fold")
+    return (_decided(ids.select("id", one), bag, scored, classes.select("*", one))
+            .select("id", F.col("guess").alias("language"), "score"))
 
 
 def language_inference(repos: DataFrame, alpha: float = SMOOTHING) -> DataFrame:
@@ -135,13 +143,12 @@ def cross_validated_predictions(repos: DataFrame, folds: int = 5, alpha: float =
     is scored by the model trained on the other folds, so every labeled
     repository is tested exactly once.  All folds are trained in one pass:
     a fold's training counts are the total counts minus the fold's own
-    counts.  ``majority`` is the training folds' most common language, the
-    guess for a repository sharing no token with any class.
+    counts.  ``majority`` is the training folds' most common language.
     """
     labeled = repos.where(_has_language()).select("id", "name", "language", "description", "topics")
     fold = F.pmod(F.xxhash64("id"), F.lit(folds)).cast("int")
     docs = labeled.select("id", "language", fold.alias("fold"))
-    bag = token_bag(labeled).join(docs.select("id", "fold"), "id")
+    bag = token_bag(labeled).withColumn("fold", fold)
 
     # Token counts overall and per fold; a fold's model uses the difference,
     # needed only for tokens that occur in the fold's own repositories.
@@ -186,14 +193,11 @@ def cross_validated_predictions(repos: DataFrame, folds: int = 5, alpha: float =
     evidence = (bag.select("id", "fold", "token", "k", "n_tokens").join(weights, ["fold", "token"])
                 .groupBy("id", "fold", "language")
                 .agg(F.sum(F.col("k") * F.col("weight")).alias("evidence"), F.max("n_tokens").alias("n_tokens")))
-    scored = (evidence.join(F.broadcast(classes), ["fold", "language"])
+    scored = (evidence.join(classes, ["fold", "language"])
               .select("id", "language", (F.col("log_prior") + F.col("n_tokens") * F.col("log_unseen")
                                          + F.col("evidence")).alias("score")))
-    best = (scored.groupBy("id").agg(_best("language", "score").alias("_b"))
-            .select("id", F.col("_b.label").alias("guess")))
-    return (docs.join(best, "id", "left").join(F.broadcast(majority), "fold", "left")
-            .select("id", "fold", "language", F.coalesce(F.col("guess"), F.col("majority")).alias("guess"),
-                    "majority"))
+    return (_decided(docs, bag, scored, classes).join(F.broadcast(majority), "fold", "left")
+            .select("id", "fold", "language", "guess", "majority"))
 
 
 def cross_validated_accuracy(repos: DataFrame, folds: int = 5, alpha: float = SMOOTHING) -> DataFrame:

@@ -37,10 +37,11 @@ def _null(name: str) -> F.Column:
 def upsert_writes(table: DataFrame, writes: DataFrame) -> DataFrame:
     """Apply the write log to a repository table keyed by ``id``.
 
-    ``table`` holds compact rows (fields it lacks are null).  Writes with a
+    ``table`` holds compact or merged rows (fields it lacks are null).  Writes with a
     null id are dropped; replayed copies are harmless because the same row
     wins twice; writes apply in ``(written_at, write_id)`` order.  A fetcher
-    write sets the compact fields, a collector write the extended ones.
+    write sets the compact fields, a collector write the extended ones; fields
+    that no write sets keep the table's value.
     """
     def rows(df: DataFrame, rank: int, kind: str | None, with_time: bool) -> DataFrame:
         cols = [(_typed(f) if f in df.columns else _null(f)) for f in MERGED_FIELDS]
@@ -55,7 +56,7 @@ def upsert_writes(table: DataFrame, writes: DataFrame) -> DataFrame:
                                 & F.col("ingester").isin(FETCHER, COLLECTOR)), 1, None, with_time=True)
     order = F.col("_order")
     sets_compact = F.col("_kind") != F.lit(COLLECTOR)
-    sets_extended = F.col("_kind") == F.lit(COLLECTOR)
+    sets_extended = F.col("_kind") != F.lit(FETCHER)
     merged = base.unionByName(changes).groupBy("id").agg(
         F.max_by(F.struct(*SHARED_FIELDS), order).alias("_shared"),
         F.max_by(F.struct(*COMPACT_ONLY_FIELDS), F.when(sets_compact, order)).alias("_compact"),

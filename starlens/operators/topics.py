@@ -46,22 +46,21 @@ def topic_share(repos: DataFrame) -> DataFrame:
     dated = repos.where(F.col("created_year").isNotNull() & (F.col("created_year") != 0))
     tags = F.array_distinct(F.filter("topics", lambda t: t.isNotNull() & (t != F.lit(""))))
     carriers = (dated.select("id", F.col("created_year").alias("year"), F.explode(tags).alias("topic"))
-                .groupBy("topic", "year").agg(F.count_distinct("id").alias("repos")))
+                .groupBy("topic", "year").agg(F.count(F.lit(1)).alias("repos")))
     per_year = dated.groupBy(F.col("created_year").alias("year")).agg(F.count(F.lit(1)).alias("year_repos"))
     return (carriers.join(per_year, "year")
             .select("topic", "year", "repos", "year_repos",
                     pct_of(F.col("repos"), F.col("year_repos")).alias("share_pct")))
 
 
-def topic_language_lift(repos: DataFrame, min_repos: int = MIN_TOPIC_COUNT) -> DataFrame:
+def topic_language_lift(repos: DataFrame) -> DataFrame:
     """Which topics are characteristic of which language.
 
     Over repositories with a language, each counting a tag once: ``repos``
     carry the topic in the language; ``share_pct`` is their percentage of
     the language's repositories; ``lift`` is that share divided by the
     topic's share of all repositories with a language (above 1: the topic
-    is over-represented in the language).  Pairs with fewer than
-    ``min_repos`` repositories are left out.
+    is over-represented in the language).
     """
     known = repos.where(F.col("language").isNotNull())
     tags = F.array_distinct(F.filter("topics", lambda t: t.isNotNull() & (t != F.lit(""))))
@@ -70,8 +69,7 @@ def topic_language_lift(repos: DataFrame, min_repos: int = MIN_TOPIC_COUNT) -> D
     per_topic = pairs.groupBy("topic").agg(F.sum("repos").alias("topic_repos"))
     per_language = (known.groupBy("language").agg(F.count(F.lit(1)).alias("language_repos"))
                     .withColumn("all_repos", F.sum("language_repos").over(Window.partitionBy())))
-    return (pairs.where(F.col("repos") >= min_repos)
-            .join(per_topic, "topic").join(per_language, "language")
+    return (pairs.join(per_topic, "topic").join(per_language, "language")
             .select("topic", "language", "repos", "language_repos",
                     pct_of(F.col("repos"), F.col("language_repos")).alias("share_pct"),
                     (F.col("repos").cast("double") / F.col("language_repos")
@@ -131,5 +129,4 @@ SELECT p.topic, p.language, p.repos, l.language_repos,
        CAST(p.repos AS DOUBLE) / l.language_repos * 100 AS share_pct,
        CAST(p.repos AS DOUBLE) / l.language_repos / (CAST(t.topic_repos AS DOUBLE) / l.all_repos) AS lift
 FROM pairs p JOIN per_topic t USING (topic) JOIN per_language l USING (language)
-WHERE p.repos >= 5
 """

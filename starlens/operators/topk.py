@@ -27,15 +27,16 @@ SALT_BUCKETS = 64
 
 
 def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
-                    unique: str, rank_col: str = "rank",
+                    rank_col: str = "rank",
                     salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Keep the first ``n`` rows of every group of ``keys`` in ``order``.
 
     ``order`` must be a total order within a group (end it with a unique
-    column).  ``unique`` names a column whose hash spreads a hot group over
-    ``salt_buckets`` tasks in the first stage.
+    column).  A hot group is spread over ``salt_buckets`` tasks in the first
+    stage by input partition, so each input task hands on ``n`` rows of a group
+    at most.
     """
-    salt = F.pmod(F.xxhash64(F.col(unique)), F.lit(salt_buckets))
+    salt = F.pmod(F.spark_partition_id(), F.lit(salt_buckets))
     first = Window.partitionBy(*keys, "_salt").orderBy(*order)
     second = Window.partitionBy(*keys).orderBy(*order)
     survivors = (df.withColumn("_salt", salt)
@@ -74,7 +75,7 @@ def top_per_cohort(repos: DataFrame, n: int = COHORT_SAMPLE_N) -> DataFrame:
     cells = repos.where(has_cell(repos)).select(
         "id", "language", F.col("created_year").alias("year"), "stars")
     return top_n_per_group(cells, ["language", "year"],
-                           [F.desc_nulls_last("stars"), F.asc("id")], n, unique="id")
+                           [F.desc_nulls_last("stars"), F.asc("id")], n)
 
 
 def owner_portfolio(profiles: DataFrame, repos: DataFrame,
@@ -95,7 +96,7 @@ def owner_portfolio(profiles: DataFrame, repos: DataFrame,
     owned = (repos.select(owner_of(F.col("name")).alias("owner"), "id", "name", "language", "stars")
              .where(F.col("owner").isNotNull()))
     kept = top_n_per_group(owned, ["owner"], [F.desc_nulls_last("stars"), F.asc("id")],
-                           limit, unique="id", rank_col="_place")
+                           limit, rank_col="_place")
     arrays = kept.groupBy("owner").agg(
         F.sort_array(F.collect_list(F.struct(
             F.col("_place").alias("place"),

@@ -125,17 +125,17 @@ def owner_growth(writes: DataFrame) -> DataFrame:
     previous run (by run_id) that wrote any of its repositories.
 
     The owner is a collector write's ``owner``, else the part of ``name``
-    (or ``full_name``) before the first ``/``.  Writes without an owner or
-    without stars are left out.  Each (owner, run, repository) is reduced
+    (or ``full_name``) before the first ``/``.  Writes without an owner are
+    left out; those without stars count as written but not towards the stars.  Each (owner, run, repository) is reduced
     with a partial ``max_by`` first, so an owner of millions of repositories
     is never one task; the per-owner window then spans one row per run.
     """
     owner = F.coalesce(F.col("owner"), owner_of(F.col("name")), owner_of(F.col("full_name")))
-    latest = (repo_writes(writes).where(F.col("stars").isNotNull())
+    latest = (repo_writes(writes)
               .select(owner.alias("owner"), "run_id", "id", "stars", "written_at", "write_id")
               .where(F.col("owner").isNotNull())
               .groupBy("owner", "run_id", "id")
-              .agg(F.max_by("stars", _event_order()).alias("stars")))
+              .agg(F.max_by("stars", F.when(F.col("stars").isNotNull(), _event_order())).alias("stars")))
     per_run = latest.groupBy("owner", "run_id").agg(F.count(F.lit(1)).alias("repos"),
                                                      F.sum("stars").alias("stars"))
     w = Window.partitionBy("owner").orderBy("run_id")
@@ -211,7 +211,7 @@ OWNER_GROWTH_SQL = f"""
 WITH w AS (SELECT *, coalesce(owner,
                      CASE WHEN strpos(name, '/') > 0 THEN split_part(name, '/', 1) END,
                      CASE WHEN strpos(full_name, '/') > 0 THEN split_part(full_name, '/', 1) END) AS who
-           FROM {_DISTINCT_WRITES} d WHERE id IS NOT NULL AND stars IS NOT NULL),
+           FROM {_DISTINCT_WRITES} d WHERE id IS NOT NULL),
 latest AS (SELECT who, run_id, id, arg_max(stars, (written_at, write_id)) AS stars
            FROM w WHERE who IS NOT NULL GROUP BY ALL),
 per_run AS (SELECT who AS owner, run_id, count(*) AS repos, CAST(sum(stars) AS BIGINT) AS stars

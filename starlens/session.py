@@ -99,27 +99,3 @@ def same_or_inside(child: str, parent: str) -> bool:
     a = os.path.normpath(local_path(child))
     b = os.path.normpath(local_path(parent))
     return a == b or a.startswith(b + os.sep)
-
-
-def spread(df):
-    """Spread CPU-heavy per-row work (JSON parsing, tokenizing) over every
-    core.
-
-    A small source can arrive as a single partition (one Parquet row group
-    is never split), which would run all parsing in one task.  When the
-    input has fewer partitions than the session's default parallelism it is
-    round-robin repartitioned to that parallelism; large inputs already have
-    at least that many partitions and pass through without a shuffle.
-    Streaming inputs pass through unchanged.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as is.
-        return df
-    if partitions >= parallelism:
-        return df
-    return df.repartition(parallelism)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from starlens.functions import json as J
 from starlens.schemas import COMPACT_FIELDS, COMPACT_REPO
-from starlens.session import spread
 
 INTEGER_FIELDS = ["id", "stars", "forks", "watchers", "open_issues", "size"]
 TEXT_FIELDS = ["name", "language", "description"]
@@ -60,7 +59,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    return spread(lines).withColumn("_v", J.parse(F.col("line")))
+    return lines.withColumn("_v", J.parse(F.col("line")))
 
 
 def line_reason(line: F.Column, v: F.Column) -> F.Column:
@@ -113,19 +112,37 @@ def _stars_as_written(line: F.Column, v: F.Column) -> F.Column:
     """``stars`` as text: a number exactly as spelled in the line, a string
     as its content, other values as JSON text.
 
-    The parsed value decides the type; the spelling is taken from the line
-    only from a ``"stars": <number>`` that reads back as the same number, so
-    a ``stars`` key inside a nested object is never picked up instead."""
+    The parsed value decides the type; the spelling is a ``"stars": <number>`` in
+    the line that reads back as the same number.  If there are several, the one
+    at the top level of the object counts."""
     parsed = J.any_as_text(v, "stars")
     t = J.json_type(v, "stars")
     numeric = (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE")
     value = F.try_variant_get(v, "$.stars", "double")
-    spellings = F.filter(F.regexp_extract_all(line, F.lit(_STARS_NUMBER), 1),
-                         lambda s: s.try_cast("double") == value)
-    spelled = F.try_element_at(spellings, F.lit(-1))
+    spellings = F.array_distinct(F.filter(F.regexp_extract_all(line, F.lit(_STARS_NUMBER), 1),
+                                          lambda s: s.try_cast("double") == value))
+    spelled = F.when(F.size(spellings) > 1, _top_level_stars(line)).otherwise(F.try_element_at(spellings, F.lit(1)))
     return F.when(numeric & spelled.isNotNull(), spelled).otherwise(parsed)
 
 
+# Strings, brackets, colons and other values of a JSON text.
+_JSON_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\]:]|[^\s{}\[\]:,"]+'
+
+
+def _top_level_stars(line: F.Column) -> F.Column:
+    """The last token that follows ``"stars":`` inside no inner object or array."""
+    text = F.lit(None).cast("string")
+    start = F.struct(F.lit(0).alias("depth"), text.alias("before"), text.alias("last"), text.alias("found"))
+
+    def step(state: F.Column, token: F.Column) -> F.Column:
+        here = (state["depth"] == 1) & (state["last"] == ":") & (state["before"] == '"stars"')
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        return F.struct(depth.alias("depth"), state["last"].alias("before"), token.alias("last"),
+                        F.when(here, token).otherwise(state["found"]).alias("found"))
+
+    return F.aggregate(F.regexp_extract_all(line, F.lit(_JSON_TOKEN), F.lit(0)), start, step, lambda s: s["found"])
+
+
 def scan_repos_tolerant(lines: DataFrame) -> DataFrame:
     """Lenient read: one row per line that is a JSON object; other lines
     are skipped.  ``stars`` is kept as text (numbers as written, strings as

@@ -35,7 +35,7 @@ def tokens(row):
     short = (row[1] or "").split("/")[-1]
     words = regex.split(r"[^\p{L}\p{N}]+", f"{short} {row[7] or ''}".lower())
     tags = ["#" + t.lower() for t in (row[4] or []) if t is not None]
-    return [t for t in words + tags if len(t) > 1]
+    return [t for t in words + tags if t not in ("", "#")]
 
 
 def brute_force_guess(train_rows, doc, alpha=1.0):
@@ -49,17 +49,13 @@ def brute_force_guess(train_rows, doc, alpha=1.0):
     vocab = len(counts)
     bag = Counter(tokens(doc))
     n = sum(bag.values())
-    majority = min(docs, key=lambda c: (-docs[c], c))
-    candidates = {c for t in bag for c in counts[t]} if bag else set()
-    if not candidates:
-        return majority
     n_docs = sum(docs.values())
 
     def score(c):
         s = math.log(docs[c] / n_docs) + n * math.log(alpha / (totals[c] + alpha * vocab))
         return s + sum(k * math.log((counts[t][c] + alpha) / alpha) for t, k in bag.items() if counts[t][c])
 
-    return min(candidates, key=lambda c: (-score(c), c))
+    return min(docs, key=lambda c: (-score(c), c))
 
 
 def test_cross_validation_matches_brute_force(spark):
@@ -97,3 +93,19 @@ def test_inference_matches_brute_force(spark):
     assert set(got) == {r[0] for r in unlabeled}
     for doc in unlabeled:
         assert got[doc[0]] == brute_force_guess(labeled, doc), doc[0]
+
+
+def one_word_repos(spark, rows):
+    """Made-up repositories: (language, description) without names or topics."""
+    return spark.createDataFrame([(i, "", lang, 2020, [], 0, 0, text, 0, 0, 0) for i, (lang, text) in enumerate(rows)], COMPACT_REPO)
+
+
+def test_a_one_letter_word_decides(spark):
+    repos = one_word_repos(spark, [("R", "r tool")] * 3 + [("Go", "go tool")] * 4 + [(None, "r")])
+    assert [r["predicted_language"] for r in language_inference(repos).collect()] == ["R"]
+
+
+def test_a_language_without_shared_words_can_win(spark):
+    # "rare" occurs once among the many words of Go; Rust is far more common.
+    repos = one_word_repos(spark, [("Go", "rare " + "word " * 50)] + [("Rust", "crate")] * 60 + [(None, "rare")])
+    assert [r["predicted_language"] for r in language_inference(repos).collect()] == ["Rust"]

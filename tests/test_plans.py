@@ -48,15 +48,6 @@ def test_per_group_top_n_limits_before_each_shuffle(spark, sf01):
     assert "Partial" in plan
 
 
-def test_topic_share_spreads_distinct_counting(spark, sf01):
+def test_topic_share_shuffles_counts_only(spark, sf01):
     plan = plan_of(jobs.topic_share(spark, sf01))
-    assert "hashpartitioning(topic" in plan and "id#" in plan.split("hashpartitioning(topic", 2)[-1][:80]
-
-
-def test_spread_only_repartitions_small_inputs(spark):
-    from starlens.session import spread
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread(many) is many
+    assert "hashpartitioning(topic" in plan and "id#" not in plan.split("hashpartitioning(topic", 2)[-1][:80]

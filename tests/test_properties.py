@@ -50,7 +50,7 @@ def test_top_n_per_group_handles_a_hot_group(spark):
     # One group holds most rows; the two-stage top-n must match a plain sort.
     rows = [(i, "hot" if i % 10 else "cold", (i * 7919) % 1000) for i in range(5000)]
     df = spark.createDataFrame(rows, "id bigint, g string, v bigint")
-    top = T.top_n_per_group(df, ["g"], [F.desc("v"), F.asc("id")], 25, unique="id", salt_buckets=8)
+    top = T.top_n_per_group(df, ["g"], [F.desc("v"), F.asc("id")], 25, salt_buckets=8)
     got = {(r["g"], r["rank"]): r["id"] for r in top.collect()}
     for g in ("hot", "cold"):
         expected = sorted((r for r in rows if r[1] == g), key=lambda r: (-r[2], r[0]))[:25]
