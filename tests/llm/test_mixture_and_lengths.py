@@ -55,7 +55,7 @@ def test_token_counts_equal_encoding_whole_texts(spark):
     counts = tokens.WordCounts(encoding)
     assert [counts.tokens(t) for t in texts] == [len(encoding.encode_ordinary(t or "")) for t in texts]
     docs = documents(spark, ODD)
-    assert docs.select(F.sum(tokens.token_count())).first()[0] == sum(len(encoding.encode_ordinary(r[1] or "")) for r in ODD)
+    assert docs.select(tokens.token_count().alias("n")).agg(F.sum("n")).first()[0] == sum(len(encoding.encode_ordinary(r[1] or "")) for r in ODD)
 
 
 def test_histogram_answers_every_limit(spark):
