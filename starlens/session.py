@@ -94,6 +94,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, through Hadoop's file system API; none if it
+    doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(folder)]
+
+
 def same_or_inside(child: str, parent: str) -> bool:
     """Whether ``child`` is ``parent`` or lies inside it (scheme-insensitive)."""
     a = os.path.normpath(local_path(child))
