@@ -5,8 +5,8 @@ Global top-k uses ``orderBy(...).limit(k)``, which Spark plans as
 k rows per partition ever reach the final merge.
 
 Top-n *per group* must survive a group holding a third of all rows.  It runs
-in two stages: first within (group, salt) where the salt is a hash of a
-unique column, then within the group over the at most ``n * salt_buckets``
+in two stages: first within (group, salt) where the salt comes from the input
+partition, then within the group over the at most ``n * salt_buckets``
 survivors.  Spark additionally inserts a partial ``WindowGroupLimit`` before
 each shuffle (for n up to ``spark.sql.optimizer.windowGroupLimitThreshold``),
 so map tasks forward at most n rows per group and salt.

@@ -27,7 +27,7 @@ from starlens.operators import trends as W
 from starlens.operators import writelog as L
 from starlens.plans import publish
 from starlens.plans import views as V
-from starlens.session import scratch_path
+from starlens.session import checkpoint_root, scratch_path
 from starlens.sources import ndjson, search, tables
 from starlens.sources.store import write_new_table
 from starlens.streaming import pages as SP
@@ -395,10 +395,11 @@ def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the landed export lines into a typed table (written to a new
     folder, with the quarantined lines beside it) and return the table."""
-    lines = tables.snapshot_lines(spark, root)
     target = out or scratch_path(spark, "snapshot-load")
-    writes = [(ndjson.malformed_lines(lines), f"{target}/quarantine"),
-              (ndjson.snapshot_load(lines), f"{target}/repos")]
+    checkpoint_root(spark)
+    typed = ndjson.typed_lines(tables.snapshot_lines(spark, root)).checkpoint()  # parsed once for both tables
+    writes = [(typed.where("reason is not null").select("file_name", "line_no", "reason"), f"{target}/quarantine"),
+              (ndjson.first_per_id(typed), f"{target}/repos")]
     # The two writes are independent jobs; submit them together.
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         written = list(pool.map(lambda w: write_new_table(w[0], w[1], inputs=[root]), writes))

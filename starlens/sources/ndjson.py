@@ -165,15 +165,14 @@ def scan_repos_tolerant(lines: DataFrame) -> DataFrame:
             .select(*[typed(f).alias(f) for f in COMPACT_FIELDS]))
 
 
-def snapshot_load(lines: DataFrame) -> DataFrame:
-    """The typed repository table from an export: one row per id.
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every line's file_name and line_no with its typed fields, or with the
+    ``reason`` why it has none (see ``malformed_lines``).
 
-    A usable line is an object with an integer id.  Numeric fields take an
-    integer or a quoted integer; fractions are truncated toward zero; other
-    values give null.  When an id is on several usable lines, the first by
-    (file_name, line_no) wins.
+    Numeric fields take an integer or a quoted integer; fractions are truncated
+    toward zero; other values give null.
     """
-    v = F.col("_v")
+    v = F.when(F.col("reason").isNull(), F.col("_v"))
 
     def typed(name: str) -> F.Column:
         if name == "id":
@@ -186,14 +185,24 @@ def snapshot_load(lines: DataFrame) -> DataFrame:
             return J.array_as_text(v, name)
         return J.exact_string(v, name)
 
-    usable = (_parsed(lines).where(line_reason(F.col("line"), v).isNull())
-              .select("file_name", "line_no", *[typed(f).alias(f) for f in COMPACT_FIELDS]))
+    return (_parsed(lines).withColumn("reason", line_reason(F.col("line"), F.col("_v")))
+            .select("file_name", "line_no", "reason", *[typed(f).alias(f) for f in COMPACT_FIELDS]))
+
+
+def first_per_id(typed: DataFrame) -> DataFrame:
+    """The repository table from typed lines: of those with the same id, the first
+    by (file_name, line_no)."""
     fields = [f for f in COMPACT_FIELDS if f != "id"]
     first = F.min_by(F.struct(*fields), F.struct("file_name", "line_no"))
-    return (usable.groupBy("id").agg(first.alias("_row"))
+    return (typed.where(F.col("reason").isNull()).groupBy("id").agg(first.alias("_row"))
             .select("id", *[F.col(f"_row.{f}").alias(f) for f in fields]))
 
 
+def snapshot_load(lines: DataFrame) -> DataFrame:
+    """The typed repository table from an export: one row per id."""
+    return first_per_id(typed_lines(lines))
+
+
 def export_lines(repos: DataFrame) -> DataFrame:
     """Each repository as one compact JSON object line; null values are
     written as null, never omitted, and line breaks inside text are
