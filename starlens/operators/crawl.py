@@ -173,7 +173,38 @@ def plan_coverage(pages: DataFrame, plan: DataFrame) -> DataFrame:
                     "first_run", "last_run"))
 
 
+def crawl_plan_gaps(log: DataFrame, plan: DataFrame) -> DataFrame:
+    """Where ingest runs and plan differ: planned cells that a run of their ingester
+    didn't crawl (gap ``missing``) and cells crawled outside the plan (``unplanned``).
+
+    ``never_crawled`` marks cells that no run crawled.  An ingester without any run
+    misses all of its cells once, with run_id null.
+    """
+    crawled = log.select("run_id", *PLAN_KEYS).distinct()
+    planned = plan.select(*PLAN_KEYS).distinct()
+    ever = crawled.select(*PLAN_KEYS, F.lit(False).alias("never_crawled")).distinct()
+    missing = (planned.join(ever, PLAN_KEYS, "left").join(log.select("run_id", "ingester").distinct(), "ingester", "left")
+               .join(crawled, ["run_id", *PLAN_KEYS], "left_anti"))
+    unplanned = crawled.join(planned, PLAN_KEYS, "left_anti")
+    row = lambda gap, never: ["run_id", *PLAN_KEYS, F.lit(gap).alias("gap"), never.alias("never_crawled")]
+    return (missing.select(*row("missing", F.coalesce("never_crawled", F.lit(True))))
+            .unionByName(unplanned.select(*row("unplanned", F.lit(False)))))
+
+
 # Reference SQL (DuckDB).
+CRAWL_PLAN_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT ingester, query_language, query_year FROM crawl_plan),
+c AS (SELECT DISTINCT run_id, ingester, query_language, query_year FROM crawl_log),
+r AS (SELECT DISTINCT run_id, ingester FROM crawl_log)
+SELECT r.run_id, p.*, 'missing' AS gap, (p.ingester, query_language, query_year) NOT IN
+       (SELECT (ingester, query_language, query_year) FROM c) AS never_crawled
+FROM p LEFT JOIN r ON r.ingester = p.ingester
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.run_id = r.run_id AND c.ingester = p.ingester
+                  AND c.query_language = p.query_language AND c.query_year = p.query_year)
+UNION ALL
+SELECT c.*, 'unplanned', false FROM c ANTI JOIN p USING (ingester, query_language, query_year)
+"""
+
 PAGE_RETRIES_SQL = """
 SELECT run_id, ingester, query_language, query_year, page, count(*) AS attempts,
        min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,

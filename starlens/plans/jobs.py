@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starlens.operators import cells as C
 from starlens.operators import cleaning as K
 from starlens.operators import crawl as R
+from starlens.operators import history as H
 from starlens.operators import inference as N
 from starlens.operators import ingest as I
 from starlens.operators import merge as G
@@ -436,6 +437,39 @@ def ingest_and_publish(spark: SparkSession, root: str, out: str | None = None) -
                                       f"{target}/repos", f"{target}/published", inputs=(root,))
 
 
+# Repositories over time --------------------------------------------------------
+
+def trending_repos(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 repositories that gained the most stars in each month."""
+    return H.trending_repos(tables.repo_writes(spark, root))
+
+
+def monthly_language_stars(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories, stars and gained stars per month and language."""
+    return H.monthly_language_stars(tables.repo_writes(spark, root))
+
+
+def cohort_star_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Median stars gained per day, per language and creation year."""
+    return H.cohort_star_velocity(tables.repo_writes(spark, root))
+
+
+def store_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Which ingester holds each repository, and on which facts the two disagree."""
+    return H.store_reconciliation(tables.repo_writes(spark, root))
+
+
+def repo_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every repository's dated versions as a table, which ``history.as_of``
+    reads as of any moment, and return it."""
+    return write_new_table(H.repo_history(tables.repo_writes(spark, root)), out or scratch_path(spark, "repo-history"), inputs=[root])
+
+
+def crawl_plan_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Planned cells that runs didn't crawl, and cells crawled outside the plan."""
+    return R.crawl_plan_gaps(tables.crawl_log(spark, root), tables.crawl_plan(spark, root))
+
+
 # Streaming -------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, purpose: str, sink: str | None, checkpoint: str | None):

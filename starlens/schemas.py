@@ -117,3 +117,14 @@ CRAWL_PLAN = T.StructType([
     T.StructField("max_pages", T.IntegerType()),
     T.StructField("per_page", T.IntegerType()),
 ])
+
+# One crawl of a cell that an ingest run started.
+CRAWL_LOG = T.StructType([
+    T.StructField("crawl_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("ingester", T.StringType()),
+    T.StructField("query_language", T.StringType()),
+    T.StructField("query_year", T.IntegerType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("saved", T.LongType()),
+])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.schemas import COMPACT_REPO, CRAWL_PLAN, PROFILE, REPO_WRITE, SEARCH_PAGE, SNAPSHOT_LINE
+from starlens.schemas import COMPACT_REPO, CRAWL_LOG, CRAWL_PLAN, PROFILE, REPO_WRITE, SEARCH_PAGE, SNAPSHOT_LINE
 
 SCHEMAS = {
     "repo_snapshot": COMPACT_REPO,
@@ -19,6 +19,7 @@ SCHEMAS = {
     "snapshot_lines": SNAPSHOT_LINE,
     "profiles": PROFILE,
     "crawl_plan": CRAWL_PLAN,
+    "crawl_log": CRAWL_LOG,
 }
 
 
@@ -64,3 +65,8 @@ def profiles(spark: SparkSession, root: str) -> DataFrame:
 def crawl_plan(spark: SparkSession, root: str) -> DataFrame:
     """What each ingester requests: one row per (ingester, language, year)."""
     return read_table(spark, root, "crawl_plan")
+
+
+def crawl_log(spark: SparkSession, root: str) -> DataFrame:
+    """The crawls that ingest runs started."""
+    return read_table(spark, root, "crawl_log")

@@ -10,7 +10,7 @@ import pytest
 
 from starlens.session import build_session
 
-PROJECT_TABLES = ["repo_snapshot", "repo_writes", "search_pages", "snapshot_lines", "profiles", "crawl_plan"]
+PROJECT_TABLES = ["repo_snapshot", "repo_writes", "search_pages", "snapshot_lines", "profiles", "crawl_plan", "crawl_log"]
 
 
 @pytest.fixture(scope="session")

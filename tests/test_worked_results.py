@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from starlens.operators import cells, crawl, ingest, topics, trends, writelog
+from starlens.operators import cells, crawl, history, ingest, topics, trends, writelog
 from starlens.schemas import COMPACT_REPO, CRAWL_PLAN, LANG_YEAR_COUNTS, REPO_WRITE, SEARCH_PAGE
 
 
@@ -91,3 +91,39 @@ def test_crawls_of_a_small_plan(spark):
         ("collector", 2024, "C", 0), ("collector", 2024, None, 0), ("collector", None, None, 0)}
     assert rows(crawl.plan_coverage(pages, plan.where("plan_id < 3"))) == {
         ("fetcher", "Go", 2025, True, 2, 2, 1, 2), ("fetcher", "C", 2025, True, 2, 0, None, None), ("collector", "C", 2024, False, 1, 1, 1, 1)}
+
+
+def test_repositories_over_time(spark):
+    at = lambda month, day: datetime.datetime(2026, month, day)
+    write = lambda number, run, when, repo, stars, language="Go", **more: dict(
+        write_id=number, run_id=run, ingester="fetcher", written_at=when, id=repo, name=f"o/{repo}", language=language, created_year=2020, stars=stars, **more)
+    writes = made(spark, REPO_WRITE, write(1, 1, at(1, 1), 10, 5), write(2, 2, at(3, 1), 10, 64, "Rust"), write(3, 2, at(1, 11), 10, 15),
+                  write(3, 2, at(1, 11), 10, 15), write(4, 2, at(2, 1), 11, 7), write(5, 3, at(2, 3), 11, 7),
+                  dict(write_id=6, run_id=3, ingester="collector", written_at=at(2, 4), id=11, full_name="o/11", language="go", year=2020, stars=3))
+    day = datetime.date
+    assert rows(history.trending_repos(writes)) == {
+        (day(2026, 1, 1), 1, 10, "o/10", "Go", 15, 10), (day(2026, 3, 1), 1, 10, "o/10", "Rust", 64, 49)}
+    assert rows(history.monthly_language_stars(writes)) == {
+        (day(2026, 1, 1), "Go", 1, 15, 0), (day(2026, 2, 1), "Go", 1, 15, 0), (day(2026, 2, 1), "go", 1, 3, 0),
+        (day(2026, 3, 1), "go", 1, 3, 0), (day(2026, 3, 1), "Rust", 1, 64, 49)}
+    assert rows(history.cohort_star_velocity(writes)) == {("Rust", 2020, 1, 1.0), ("go", 2020, 1, -4 / 3)}
+    found = {r.id: (r.held_by, r.differs, r.fetcher_stars, r.collector_stars) for r in history.store_reconciliation(writes).collect()}
+    assert found == {10: ("fetcher", [], 64, None), 11: ("both", ["language"], 7, 3)}
+
+    versions = history.repo_history(writes)
+    assert rows(versions.select("id", "valid_from", "valid_to", "stars")) == {
+        (10, at(1, 1), at(1, 11), 5), (10, at(1, 11), at(3, 1), 15), (10, at(3, 1), None, 64),
+        (11, at(2, 1), at(2, 4), 7), (11, at(2, 4), None, 3)}
+    known = lambda moment: rows(history.as_of(versions, moment).select("id", "stars"))
+    assert known(datetime.datetime(2025, 12, 31)) == set()
+    assert known(at(1, 11)) == {(10, 15)} and known(at(2, 3)) == {(10, 15), (11, 7)} and known(at(4, 1)) == {(10, 64), (11, 3)}
+
+
+def test_medians_of_many_and_equal_velocities(spark):
+    """Of even and odd numbers of repositories, half of them standing still."""
+    at = lambda d: datetime.datetime(2026, 1, d)
+    gains = {"A": [0] * 500 + list(range(1, 501)), "B": list(range(1001)), "C": [1, 4], "D": [3, 1, 2, 9]}
+    values = [(language, i, g) for language, all_ in gains.items() for i, g in enumerate(all_)]
+    writes = made(spark, REPO_WRITE, *(dict(write_id=2 * k + run, run_id=run, ingester="fetcher", written_at=at(1 + run), id=k, language=language,
+                                            created_year=2020, stars=run * g) for k, (language, _, g) in enumerate(values) for run in (0, 1)))
+    assert rows(history.cohort_star_velocity(writes)) == {("A", 2020, 1000, 0.5), ("B", 2020, 1001, 500.0), ("C", 2020, 2, 2.5), ("D", 2020, 4, 2.5)}
