@@ -58,6 +58,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     and are linked like others.  Repeated rows each get a row.  A component
     without any doc_id has component_id null.
     """
+    return _grouped(docs, shingle, distance).drop("root")
+
+
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """``near_duplicates`` with ``root``, which tells components apart even where a
+    repeated or missing doc_id gives several of them the same name."""
     if distance not in (0, 1, 2):
         raise ValueError("distance must be 0, 1 or 2")
     marked = settle(fingerprints(docs, shingle).withColumn("bits", _number("fingerprint")))
@@ -67,16 +73,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
         "bits", "first_id", F.coalesce("root", "bits").alias("root"))
     member = settle(member)
     first = settle(member.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    named = settle(member.join(first, "root").select(F.col("bits").alias("_bits"), "component_id"))
+    named = settle(member.join(first, "root").select(F.col("bits").alias("_bits"), "component_id", "root"))
     return (marked.join(named, F.col("bits") == F.col("_bits"))
-            .select("doc_id", "text_key", "fingerprint", "component_id"))
+            .select("doc_id", "text_key", "fingerprint", "component_id", "root"))
 
 
 def keep_one_each(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """The documents without near duplicates: of each component the one with
     the smallest id stays, once."""
-    found = near_duplicates(docs, shingle, distance)
-    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("k"))
+    found = _grouped(docs, shingle, distance)
+    first = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("k"))
     return keep_matching(docs, first.select("k.doc_id", "k.text_key")).dropDuplicates(["doc_id", "text"])
 
 
