@@ -12,86 +12,100 @@ from pyspark.sql import functions as F
 # Phrases that are looked for in every text, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Licences: label, the word without which no rule needs a look, names and versions.
+# The name of a program stands for its licence only beside a word that says so:
+# "Python 3" and "available under PostgreSQL" state none.
+PRODUCT = "(?:(?<= (?:identifier|licen[cs]ed?)(?: is| as| under)?(?: the)?(?: terms of)?(?: the)? ){0}|{0}(?=(?: version)?(?: [0-9]+)* licen[cs]e))"
+
+# Licences: label, words that each of the names contains, names and versions.
 LICENSES = [
     ("mit", "mit", "mit|expat", ""),
-    ("apache", "apache", "apache(?: software)?|asl", "1 0|1 1|2 0|2"),
+    ("apache", "apache", "apache(?: software)?|asl", "1 0|1 1|2 0|2(?! [0-9])"),
     ("gpl", "gpl", "gnu gpl|gpl", "1 0|2 0|3 0|1|2|3"),
-    ("gpl", "general", "(?:gnu )?general public", "1 0|2 0|3 0|1|2|3"),
+    ("gpl", "general public", "(?:gnu )?general public", "1 0|2 0|3 0|1|2|3"),
     ("lgpl", "lgpl", "gnu lgpl|lgpl", "2 0|2 1|3 0|3"),
-    ("lgpl", "lesser", "(?:gnu )?lesser general public", "2 0|2 1|3 0|3"),
-    ("lgpl", "library", "(?:gnu )?library general public", "2 0|2"),
+    ("lgpl", "lesser general public", "(?:gnu )?lesser general public", "2 0|2 1|3 0|3"),
+    ("lgpl", "library general public", "(?:gnu )?library general public", "2 0|2"),
     ("agpl", "agpl", "gnu agpl|agpl", "3 0|3"),
-    ("agpl", "affero", "(?:gnu )?affero general public", "1 0|3 0|3"),
-    ("gfdl", "documentation", "(?:gnu )?free documentation", "1 1|1 2|1 3"),
+    ("agpl", "affero general public", "(?:gnu )?affero general public", "1 0|3 0|3"),
+    ("gfdl", "free documentation", "(?:gnu )?free documentation", "1 1|1 2|1 3"),
     ("bsd-2-clause", "bsd", "bsd 2 clause|2 clause bsd|simplified bsd|freebsd", ""),
     ("bsd-3-clause", "bsd", "bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd", ""),
     ("bsd-4-clause", "bsd", "bsd 4 clause|4 clause bsd|original bsd", ""),
     ("bsd", "bsd", "bsd(?: style)?", ""),
     ("mpl", "mpl", "mpl", "1 0|1 1|2 0"),
-    ("mpl", "mozilla", "mozilla public", "1 0|1 1|2 0"),
-    ("epl", "eclipse", "eclipse public", "1 0|2 0"),
-    ("cpl", "common", "common public", "1 0"),
+    ("mpl", "mozilla public", "mozilla public", "1 0|1 1|2 0"),
+    ("epl", "eclipse public", "eclipse public", "1 0|2 0"),
+    ("cpl", "common public", "common public", "1 0"),
     ("cddl", "cddl", "cddl", "1 0|1 1"),
-    ("cddl", "distribution", "common development and distribution", "1 0|1 1"),
-    ("eupl", "european", "european union public", "1 0|1 1|1 2"),
+    ("cddl", "common development and distribution", "common development and distribution", "1 0|1 1"),
+    ("eupl", "european union public", "european union public", "1 0|1 1|1 2"),
     ("artistic", "artistic", "artistic", "1 0|2 0"),
     ("isc", "isc", "isc", ""),
     ("zlib", "zlib", "zlib(?: libpng)?", ""),
-    ("boost", "boost", "boost software", "1 0"),
+    ("boost", "boost software", "boost software", "1 0"),
     ("unlicense", "unlicense", "unlicense", ""),
     ("wtfpl", "wtfpl", "wtfpl", "2"),
-    ("python", "python", "python software foundation|python", "2|3"),
-    ("openssl", "openssl", "openssl", ""),
-    ("ofl", "font", "(?:sil )?open font", "1 0|1 1"),
-    ("odbl", "database", "open (?:data commons open )?database", "1 0"),
-    ("postgresql", "postgresql", "postgresql", ""),
+    ("python", "python software foundation", "python software foundation", "2|3"),
+    ("python", "python", PRODUCT.format("python"), "2|3"),
+    ("openssl", "openssl", PRODUCT.format("openssl"), ""),
+    ("ofl", "open font", "(?:sil )?open font", "1 0|1 1"),
+    ("odbl", "open database", "open database", "1 0"),
+    ("odbl", "open data commons", "open data commons open database", "1 0"),
+    ("postgresql", "postgresql", PRODUCT.format("postgresql"), ""),
     ("ncsa", "ncsa", "(?:university of illinois )?ncsa(?: open source)?", ""),
-    ("sspl", "server", "server side public", "1"),
-    ("bsl", "business", "business source", "1 0|1 1"),
+    ("sspl", "server side public", "server side public", "1"),
+    ("bsl", "business source", "business source", "1 0|1 1"),
     ("cc0", "cc0", "cc0", "1 0"),
-    ("cc-by", "cc", "cc by", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-sa", "cc", "cc by sa", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nd", "cc", "cc by nd", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc", "cc", "cc by nc", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc-sa", "cc", "cc by nc sa", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc-nd", "cc", "cc by nc nd", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by", "creative", "creative commons attribution", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-sa", "creative", "creative commons attribution share ?alike", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc", "creative", "creative commons attribution non ?commercial", "1 0|2 0|2 5|3 0|4 0"),
-    ("proprietary", "reserved", "all rights reserved", ""),
+    ("cc-by", "cc by", "cc by", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-sa", "cc by", "cc by sa", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nd", "cc by", "cc by nd", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc", "cc by", "cc by nc", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc-sa", "cc by", "cc by nc sa", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc-nd", "cc by", "cc by nc nd", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by", "creative commons attribution", "creative commons attribution", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-sa", "creative commons attribution", "creative commons attribution share ?alike", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc", "creative commons attribution", "creative commons attribution non ?commercial", "1 0|2 0|2 5|3 0|4 0"),
+    ("proprietary", "all rights reserved", "all rights reserved", ""),
 ]
 
-# Phrasings, the surest first: a score and the words around name and version.
+# Phrasings, the surest first: a score, what each such statement contains, and the
+# words around name and version.
 VERSION = "(?: license)?(?: version| v)? (?:{version})(?: or(?: any)? later(?: version)?| only)?"
 GRANT = "(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?"
 PHRASINGS = [
-    (1.0, "spdx license identifier (?:{name})(?: (?:{version}))?(?: or later| only)?"),
-    (0.95, GRANT + "(?:{name})" + VERSION),
-    (0.9, GRANT + "(?:{name})(?: license)?"),
-    (0.8, "(?:{name})" + VERSION),
-    (0.7, "(?:{name}) licensed?"),
-    (0.6, "(?:licen[cs]e|licensed) (?:is |as )?(?:{name})"),
+    (1.0, " spdx ", "spdx license identifier (?:{name})(?: (?:{version}))?(?: or later| only)?"),
+    (0.95, " under ", GRANT + "(?:{name})" + VERSION),
+    (0.9, " under ", GRANT + "(?:{name})(?: license)?"),
+    (0.8, " ", "(?:{name})" + VERSION),
+    (0.7, " license", "(?:{name}) licensed?"),
+    (0.6, " licen", "(?:licen[cs]e|licensed) (?:is |as )?(?:{name})"),
 ]
 
-# A text without any of these words states no licence.
-HINTS = " (?:licen[cs]e[ds]?|licensing|spdx|unlicense|gpl|cc|reserved|bsd) "
 OTHERS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def rules() -> list[tuple[str, str, str, float]]:
-    """Label, keyword, pattern and score of every rule, by falling priority."""
+def rules() -> list[tuple[str, str, str, str, float]]:
+    """Label, keyword, cue, pattern and score of every rule, by falling priority.
+
+    Whatever the pattern matches contains both the keyword and the cue.
+    """
     made = []
-    for score, phrasing in PHRASINGS:
+    for score, cue, phrasing in PHRASINGS:
         for label, keyword, name, versions in LICENSES:
             if "{version}" in phrasing and not versions and score != 1.0:
                 continue
             text = phrasing.format(name=name, version=versions or "1 0")
-            made.append((label, f" {keyword} ", f" {text}(?= )", score))
+            made.append((label, f" {keyword} ", cue, f" {text}(?= )", score))
     return made
 
 
+def hints() -> str:
+    """A pattern that every text matches in which a rule or phrase can be found."""
+    words = {keyword for _, keyword, *_ in rules()} | {f" {words} " for words in PHRASES}
+    return "(?i) (?:" + "|".join(sorted(w[1:] for w in words)) + ")"
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_words, places and detections.
 
@@ -101,18 +115,18 @@ def scan(docs: DataFrame) -> DataFrame:
     (start, end, priority, label, score), in order.  Of detections that overlap,
     one inside another goes, and so does a later one of lower priority.
 
-    A text is looked at closely only if it has one of the words in HINTS, and a
-    rule is tried only if its keyword occurs.
+    A rule is tried only if its keyword and its cue occur, and a text is looked at
+    closely only if it has the keyword of some rule.
     """
     spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), OTHERS, " ")), F.lit(" "))
     texts = docs.select("doc_id", spaced.alias("_text"))
-    hinted = F.col("_text").rlike("(?i)" + HINTS)
+    hinted = F.col("_text").rlike(hints())
     texts = texts.select("doc_id", F.when(F.length("_text") > 2, _spaces(F.col("_text")) - 1).otherwise(0).cast("long").alias("n_words"),
                          F.when(hinted, F.translate("_text", CAPITALS, SMALL)).alias("_text"))
-    label, keyword, pattern, score = (list(x) for x in zip(*rules(), strict=True))
-    table = F.arrays_zip(*(F.lit(x).alias(n) for x, n in ((label, "label"), (keyword, "keyword"), (pattern, "pattern"), (score, "score"))))
-    numbered = F.transform(table, lambda r, i: F.struct(i.alias("priority"), *(r[n].alias(n) for n in ("label", "keyword", "pattern", "score"))))
-    tried = F.filter(numbered, lambda r: F.contains("_text", r["keyword"]))
+    label, keyword, cue, pattern, score = (list(x) for x in zip(*rules(), strict=True))
+    table = F.arrays_zip(*(F.lit(x).alias(n) for x, n in ((label, "label"), (keyword, "keyword"), (cue, "cue"), (pattern, "pattern"), (score, "score"))))
+    numbered = F.transform(table, lambda r, i: F.struct(i.alias("priority"), *(r[n].alias(n) for n in ("label", "keyword", "cue", "pattern", "score"))))
+    tried = F.filter(numbered, lambda r: F.contains("_text", r["keyword"]) & F.contains("_text", r["cue"]))
     found = F.flatten(F.transform(tried, lambda r: F.transform(_places(r["pattern"]), lambda p: F.struct(
         p["start"].alias("start"), (-p["end"]).alias("back"), r["priority"].alias("priority"), r["label"].alias("label"), r["score"].alias("score")))))
     phrases = F.flatten(F.array(*(_phrase_places(words, label) for words, label in PHRASES.items())))

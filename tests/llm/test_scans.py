@@ -42,6 +42,38 @@ def test_rules_resolve_overlaps(spark):
     assert len(licenses.rules()) > 200
 
 
+def labels_of(spark, texts):
+    """The texts with the labels of what the rules find in them."""
+    found = {r.doc_id: r.detections for r in licenses.scan(documents(spark, list(enumerate(texts)))).collect()}
+    return {x: sorted({d.label for d in found[i] or []}) for i, x in enumerate(texts)}
+
+
+def test_licences_named_without_the_word(spark):
+    names = {
+        "MIT": "mit", "Apache 2.0": "apache", "GNU GPL 3": "gpl", "GNU General Public 2.0": "gpl", "GNU LGPL 2.1": "lgpl",
+        "Lesser General Public 3": "lgpl", "Library General Public 2": "lgpl", "AGPL 3.0": "agpl", "GNU Affero General Public 3": "agpl",
+        "GNU Free Documentation 1.3": "gfdl", "2-clause BSD": "bsd-2-clause", "BSD 3-Clause": "bsd-3-clause", "original BSD": "bsd-4-clause",
+        "BSD": "bsd", "MPL 2.0": "mpl", "Mozilla Public 1.1": "mpl", "Eclipse Public 2.0": "epl", "Common Public 1.0": "cpl", "CDDL 1.0": "cddl",
+        "Common Development and Distribution 1.1": "cddl", "European Union Public 1.2": "eupl", "Artistic 2.0": "artistic", "ISC": "isc",
+        "zlib/libpng": "zlib", "Boost Software 1.0": "boost", "Unlicense": "unlicense", "WTFPL 2": "wtfpl", "Python Software Foundation 2": "python",
+        "SIL Open Font 1.1": "ofl", "Open Database 1.0": "odbl", "Open Data Commons Open Database 1.0": "odbl", "NCSA": "ncsa",
+        "Server Side Public 1": "sspl", "Business Source 1.1": "bsl", "CC0 1.0": "cc0", "CC BY 4.0": "cc-by", "CC BY-SA 3.0": "cc-by-sa",
+        "CC BY-ND 4.0": "cc-by-nd", "CC BY-NC 4.0": "cc-by-nc", "CC BY-NC-SA 4.0": "cc-by-nc-sa", "CC BY-NC-ND 4.0": "cc-by-nc-nd",
+        "Creative Commons Attribution 4.0": "cc-by", "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+        "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+    }
+    wanted = {f"{grant} {name}.": [label] for name, label in names.items() for grant in ("Released under", "Distributed under the terms of the")}
+    wanted |= {name: [label] for name, label in names.items() if name[-1].isdigit()}
+    wanted |= {"Python licensed": ["python"], "Licensed under PostgreSQL": ["postgresql"], "OpenSSL licensed": ["openssl"]}
+    assert labels_of(spark, list(wanted)) == wanted
+    assert {label for label, *_ in licenses.LICENSES} - {x for found in wanted.values() for x in found} == {"proprietary"}
+
+
+def test_programs_are_no_licences(spark):
+    texts = ["It needs Python 3 or later.", "Also available under PostgreSQL and Python 2.", "Apache 2.4 serves the pages.", "Wir fahren mit dem Zug."]
+    assert not any(labels_of(spark, texts).values())
+
+
 def plain_forms(text):
     found = []
     assign = r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
