@@ -18,21 +18,25 @@ PRODUCT = "(?:(?<= (?:identifier|licen[cs]ed?)(?: is| as| under)?(?: the)?(?: te
 
 # Licences: label, words that each of the names contains, names and versions.
 LICENSES = [
-    ("mit", "mit", "mit|expat", ""),
-    ("apache", "apache", "apache(?: software)?|asl", "1 0|1 1|2 0|2(?! [0-9])"),
+    ("mit", "mit", "mit", ""),
+    ("mit", "expat", "expat", ""),
+    ("apache", "apache", "apache(?: software)?", "1 0|1 1|2 0|(?<=[ v])2(?! [0-9])"),
+    ("apache", "apache2", "apache2", ""),
+    ("apache", "asl", "asl", "1 0|1 1|2 0|(?<=v)2"),
     ("gpl", "gpl", "gnu gpl|gpl", "1 0|2 0|3 0|1|2|3"),
     ("gpl", "general public", "(?:gnu )?general public", "1 0|2 0|3 0|1|2|3"),
-    ("lgpl", "lgpl", "gnu lgpl|lgpl", "2 0|2 1|3 0|3"),
-    ("lgpl", "lesser general public", "(?:gnu )?lesser general public", "2 0|2 1|3 0|3"),
+    ("lgpl", "lgpl", "gnu lgpl|lgpl", "2 0|2 1|3 0|2|3"),
+    ("lgpl", "lesser general public", "(?:gnu )?lesser general public", "2 0|2 1|3 0|2|3"),
     ("lgpl", "library general public", "(?:gnu )?library general public", "2 0|2"),
-    ("agpl", "agpl", "gnu agpl|agpl", "3 0|3"),
+    ("agpl", "agpl", "gnu agpl|agpl", "1 0|3 0|1|3"),
     ("agpl", "affero general public", "(?:gnu )?affero general public", "1 0|3 0|3"),
     ("gfdl", "free documentation", "(?:gnu )?free documentation", "1 1|1 2|1 3"),
-    ("bsd-2-clause", "bsd", "bsd 2 clause|2 clause bsd|simplified bsd|freebsd", ""),
+    ("bsd-2-clause", "bsd", "bsd 2 clause|2 clause bsd|simplified bsd", ""),
+    ("bsd-2-clause", "freebsd", PRODUCT.format("freebsd"), ""),
     ("bsd-3-clause", "bsd", "bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd", ""),
     ("bsd-4-clause", "bsd", "bsd 4 clause|4 clause bsd|original bsd", ""),
     ("bsd", "bsd", "bsd(?: style)?", ""),
-    ("mpl", "mpl", "mpl", "1 0|1 1|2 0"),
+    ("mpl", "mpl", "mpl", "1 0|1 1|2 0|1|2"),
     ("mpl", "mozilla public", "mozilla public", "1 0|1 1|2 0"),
     ("epl", "eclipse public", "eclipse public", "1 0|2 0"),
     ("cpl", "common public", "common public", "1 0"),
@@ -69,11 +73,11 @@ LICENSES = [
 ]
 
 # Phrasings, the surest first: a score, what each such statement contains, and the
-# words around name and version.
-VERSION = "(?: license)?(?: version| v)? (?:{version})(?: or(?: any)? later(?: version)?| only)?"
+# words around name and version.  A version may be written onto the name, as in GPLv3.
+VERSION = "(?: license)?(?: version| v)? ?v?(?:{version})(?: or(?: any)? later(?: version)?| only)?"
 GRANT = "(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?"
 PHRASINGS = [
-    (1.0, " spdx ", "spdx license identifier (?:{name})(?: (?:{version}))?(?: or later| only)?"),
+    (1.0, " spdx ", "spdx license identifier (?:{name})(?: ?v?(?:{version}))?(?: or later| only)?"),
     (0.95, " under ", GRANT + "(?:{name})" + VERSION),
     (0.9, " under ", GRANT + "(?:{name})(?: license)?"),
     (0.8, " ", "(?:{name})" + VERSION),
@@ -96,7 +100,7 @@ def rules() -> list[tuple[str, str, str, str, float]]:
             if "{version}" in phrasing and not versions and score != 1.0:
                 continue
             text = phrasing.format(name=name, version=versions or "1 0")
-            made.append((label, f" {keyword} ", cue, f" {text}(?= )", score))
+            made.append((label, f" {keyword}" if versions else f" {keyword} ", cue, f" {text}(?= )", score))
     return made
 
 

@@ -69,6 +69,16 @@ def test_licences_named_without_the_word(spark):
     assert {label for label, *_ in licenses.LICENSES} - {x for found in wanted.values() for x in found} == {"proprietary"}
 
 
+def test_other_names_and_attached_versions(spark):
+    wanted = {
+        "Licensed under the Expat license": ["mit"], "under ASL 2.0": ["apache"], "Released under ASLv2": ["apache"], "under the FreeBSD license": ["bsd-2-clause"],
+        "Licensed under GPLv3": ["gpl"], "GPL v2 or later": ["gpl"], "GPL2": ["gpl"], "GNU GPLv3+": ["gpl"], "LGPLv2.1": ["lgpl"], "LGPLv2+": ["lgpl"], "AGPLv3": ["agpl"],
+        "MPLv2.0": ["mpl"], "Released under Apache2": ["apache"], "Apache v2": ["apache"], "SPDX-License-Identifier: GPLv2": ["gpl"],
+        "Restart apache2 on FreeBSD.": [], "ASL 2 is a course in sign language": [],
+    }
+    assert labels_of(spark, list(wanted)) == wanted
+
+
 def test_programs_are_no_licences(spark):
     texts = ["It needs Python 3 or later.", "Also available under PostgreSQL and Python 2.", "Apache 2.4 serves the pages.", "Wir fahren mit dem Zug."]
     assert not any(labels_of(spark, texts).values())
