@@ -1,7 +1,8 @@
 """Find licence statements by ordered signature rules.
 
-Rules are regular expressions over the words of a text.  They are made from a
-table of licences and a table of phrasings, the surest first.
+Rules are regular expressions over the words of a text, the surest first.  Those
+for a licence's name are made from a table of licences and a table of phrasings;
+those for a licence's own wording are written one by one.
 """
 
 from __future__ import annotations
@@ -85,6 +86,53 @@ PHRASINGS = [
     (0.6, " licen", "(?:licen[cs]e|licensed) (?:is |as )?(?:{name})"),
 ]
 
+# Sentences of the licences themselves, which often stand in a file without a name:
+# label, words that each match contains, pattern.  Where licences share a sentence,
+# what follows it tells them apart, up to where the next licence starts; their rules
+# match the same words, so that the first one that fits counts.
+WORDING = 0.97
+LATER = "(?=(?: (?!redistribution and use )[^ ]++){0,300}? "
+ANYONE = "permission is hereby granted free of charge"
+FORMS = "redistribution and use in source and binary forms"
+SENTENCES = [
+    ("boost", ANYONE, ANYONE + " to any person or organization obtaining a copy of the software"),
+    ("ofl", ANYONE, ANYONE + " to any person obtaining a copy of the font software"),
+    ("ncsa", ANYONE, ANYONE + " to any person obtaining a copy of this software and associated documentation files(?= the software to deal with )"),
+    ("mit", ANYONE, ANYONE + " to any person obtaining a copy of (?:this|the) software(?: and associated documentation(?: files)?)?"),
+    ("mit", ANYONE, ANYONE + "(?! to any(?:one| person or organization| person obtaining a copy of) )"),
+    ("mit", "the above copyright notice and this permission notice", "the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in all copies or substantial portions of the software"),
+    ("openssl", FORMS, FORMS + LATER + "openssl (?:toolkit|project) )"),
+    ("apache", FORMS, FORMS + LATER + "products derived from this software may not be called apache )"),
+    ("bsd-4-clause", FORMS, FORMS + LATER + "all advertising materials mentioning features or use of this software )"),
+    ("bsd-2-clause", FORMS, FORMS + LATER + "materials provided with the distribution this software is provided )"),
+    ("bsd-3-clause", FORMS, FORMS + LATER + "endorse or promote products derived from this software )"),
+    ("bsd", FORMS, FORMS),
+    ("0bsd", "for any purpose with or without fee is hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?= the software is provided )"),
+    ("isc", "for any purpose with or without fee is hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "without fee and without a written agreement is hereby granted", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("apache", "unless required by applicable law or agreed to in writing", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("apache", "grants to you a perpetual worldwide", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("gpl", "general public license does not permit", "general public license does not permit incorporating your program into proprietary programs"),
+    ("gpl", "the licenses for most software", "the licenses for most software(?: and other practical works)? are designed to take away your freedom to share and change (?:it|the works)(?! by contrast (?:the gnu|our) general public licenses )"),
+    ("lgpl", "the licenses for most software", "the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public licenses"),
+    ("agpl", "the licenses for most software", "the licenses for most software and other practical works are designed to take away your freedom to share and change the works by contrast our general public licenses"),
+    ("agpl", "interacting with it remotely through a computer network", "all users interacting with it remotely through a computer network"),
+    ("gfdl", "functional and useful document free", "make a manual textbook or other functional and useful document free in the sense of freedom"),
+    ("mpl", "this source code form is subject to the terms", "this source code form is subject to the terms of the mozilla public license"),
+    ("mpl", "incompatible with secondary licenses", "this source code form is incompatible with secondary licenses"),
+    ("artistic", "under which a package may be copied", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("artistic", "under which a given free software package may be copied", "the terms under which a given free software package may be copied modified distributed and or redistributed"),
+    ("zlib", "permission is granted to anyone to use this software", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely"),
+    ("zlib", "the origin of this software must not be misrepresented", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("unlicense", "free and unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "you just do what the fuck you want to", "you just do what the fuck you want to"),
+    ("python", "psf hereby grants licensee", "psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("ofl", "neither the font software", "neither the font software nor any of its individual components in original or modified versions may be sold by itself"),
+    ("cc0", "copyright and related or neighboring rights to", "waived all copyright and related or neighboring rights to"),
+    ("sspl", "functionality of the program or a modified version available to third parties as a service", "if you make the functionality of the program or a modified version available to third parties as a service"),
+    ("bsl", "make non production use of the licensed work", "create derivative works redistribute and make non production use of the licensed work"),
+]
+
 OTHERS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -94,14 +142,14 @@ def rules() -> list[tuple[str, str, str, str, float]]:
 
     Whatever the pattern matches contains both the keyword and the cue.
     """
-    made = []
+    made = [(label, f" {keyword} ", " ", f" {text}(?= )", WORDING) for label, keyword, text in SENTENCES]
     for score, cue, phrasing in PHRASINGS:
         for label, keyword, name, versions in LICENSES:
             if "{version}" in phrasing and not versions and score != 1.0:
                 continue
             text = phrasing.format(name=name, version=versions or "1 0")
             made.append((label, f" {keyword}" if versions else f" {keyword} ", cue, f" {text}(?= )", score))
-    return made
+    return sorted(made, key=lambda rule: -rule[-1])
 
 
 def hints() -> str:

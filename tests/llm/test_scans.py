@@ -79,6 +79,33 @@ def test_other_names_and_attached_versions(spark):
     assert labels_of(spark, list(wanted)) == wanted
 
 
+def test_wording_without_a_name(spark):
+    """Openings and clauses of licences, as they stand in source files."""
+    person = "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the \"Software\"), to deal\n# "
+    forms = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:\n"
+    kept = " * 2. Redistributions in binary form must reproduce the above copyright notice in the documentation and/or other materials provided with the distribution.\n"
+    endorse = " * 3. Neither the name of the owner nor the names of its contributors may be used to endorse or promote products derived from this software.\n"
+    adverts = " * 3. All advertising materials mentioning features or use of this software must display this notice.\n"
+    end = " * THIS SOFTWARE IS PROVIDED BY THE OWNER \"AS IS\"."
+    fee = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    wanted = {
+        "Permission is hereby granted, free of charge": ["mit"], person + "in the Software without restriction": ["mit"], person + "with the Software without restriction": ["ncsa"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software": ["ofl"],
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software": ["boost"],
+        forms: ["bsd"], forms + kept + end: ["bsd-2-clause"], forms + kept + endorse + end: ["bsd-3-clause"], forms + kept + adverts + endorse + end: ["bsd-4-clause"],
+        fee + ", provided that the above copyright notice appears": ["isc"], fee + ".\n\nTHE SOFTWARE IS PROVIDED \"AS IS\"": ["0bsd"],
+        forms + kept + end + "\n" + forms + kept + endorse + end: ["bsd-2-clause", "bsd-3-clause"], forms + "and so on " * 5000: ["bsd"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "The redistribution of wealth is hereby discussed.": [],
+    }
+    assert labels_of(spark, list(wanted)) == wanted
+
+
+def test_each_rule_holds_its_keyword():
+    for label, keyword, text in licenses.SENTENCES:
+        assert re.search(f"(^| ){keyword}( |[(]|$)", text), label
+
+
 def test_programs_are_no_licences(spark):
     texts = ["It needs Python 3 or later.", "Also available under PostgreSQL and Python 2.", "Apache 2.4 serves the pages.", "Wir fahren mit dem Zug."]
     assert not any(labels_of(spark, texts).values())
