@@ -21,8 +21,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     line stands for several units.  A run is deleted where the same one occurs
     earlier, in a document with a smaller doc_id or further up in the same one,
     so the first occurrence of every passage stays.  Lines are compared without
-    the spaces around them, and their words are counted by single spaces; blank
-    lines are skipped and stay.  Missing ids come last.  Repeated rows of one
+    the spaces around them, and their words are runs of anything but white space;
+    blank lines are skipped and stay.  Missing ids come last.  Repeated rows of one
     document share their fate.
 
     Winnowing keeps the work small: of the hashes of neighbouring units only
@@ -84,7 +84,7 @@ def units(docs: DataFrame) -> DataFrame:
     lines of RUN_WORDS words together always make up RUN units.
     """
     lines = F.transform(F.transform(_lines("text"), lambda x: F.btrim(x, F.lit(" \t\r"))), lambda x, i: F.struct(
-        i.alias("line"), F.xxhash64(x).alias("hash"), F.when(x != "", F.size(F.split(x, " "))).otherwise(0).alias("n")))
+        i.alias("line"), F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit("[^ \t-\r]+")).alias("n")))
     several = lambda x: F.transform(
         F.sequence(F.lit(1), F.least(F.lit(RUN), F.ceil(x["n"] * RUN / RUN_WORDS)).cast("int")),
         lambda k: F.struct(x["line"].alias("line"), F.xxhash64(x["hash"], k).alias("hash")))

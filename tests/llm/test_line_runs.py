@@ -13,7 +13,7 @@ def plain_removal(rows):
         lines, units = text.split("\n"), []
         for i, x in enumerate(lines):
             x = x.strip(" \t\r")
-            units += [(i, x, k) for k in range(min(4, math.ceil(len(x.split(" ")) * 4 / 50)) if x else 0)]
+            units += [(i, x, k) for k in range(min(4, math.ceil(len(x.split()) * 4 / 50)))]
         gone = set()
         for i in range(len(units) - 3):
             run = tuple(u[1:] for u in units[i:i + 4])
@@ -40,6 +40,13 @@ def test_long_passage_goes_from_later_documents_only(spark):
     assert [r.text for r in line_runs.remove_repeated_lines(docs).orderBy("doc_id").collect()] == [f"{passage}\nz", "z", "x\ny"]
 
 
+def test_words_are_counted_whatever_parts_them(spark):
+    table = "\t".join(f"w{i}" for i in range(60))
+    wide = "name" + " " * 60 + "value"
+    docs = documents(spark, [(1, f"{table}\na\n{wide}"), (2, f"b\n{table}\nc"), (3, f"d\n{wide}\ne")])
+    assert [r.text for r in line_runs.remove_repeated_lines(docs).orderBy("doc_id").collect()] == [f"{table}\na\n{wide}", "b\nc", f"d\n{wide}\ne"]
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD + ODD)
     found = line_runs.remove_repeated_lines(docs)
