@@ -37,21 +37,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     least = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("hash") - RUN),
                                          lambda i: F.array_min(F.slice("grams", i + 1, WINDOW))))
     near = rows.withColumn("grams", grams).withColumn("least", F.explode(least)).select(
-        "doc_id", "text_key", "least.print", "least.at", F.greatest(F.col("least.at") - WINDOW + 1, F.lit(0)).alias("start"), "line", "hash")
+        "doc_id", "text_key", "least.print", "least.at", "line", "hash")
+    start = F.greatest(F.col("at") - WINDOW + 1, F.lit(0))
     near = settle(near.select(
-        "doc_id", "text_key", "print", "start",
-        *(F.slice(c, F.col("start") + 1, F.col("at") + RUN - F.col("start")).alias(c) for c in ("line", "hash"))))
+        "doc_id", "text_key", "print", "at",
+        *(F.slice(c, start + 1, F.col("at") + RUN - start).alias(c) for c in ("line", "hash"))))
 
-    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key", "start")
+    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key", "at")
     twice = lambda rows, key: settle(
         rows.groupBy(key).agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first < last").select(F.col(key).alias("_key"), "first"))
     prints = twice(near, "print")
     around = near.join(prints, F.col("print") == F.col("_key"))
-    runs = around.select("doc_id", "text_key", F.col("start").alias("_from"), "line", "hash", F.explode(
+    runs = around.select("doc_id", "text_key", start.alias("_from"), "line", "hash", F.explode(
         F.sequence(F.lit(0), F.size("hash") - RUN)).alias("_i"))
     runs = settle(runs.select(
-        "doc_id", "text_key", (F.col("_from") + F.col("_i")).alias("start"),
+        "doc_id", "text_key", (F.col("_from") + F.col("_i")).alias("at"),
         F.slice("line", F.col("_i") + 1, RUN).alias("lines"),
         F.xxhash64(F.slice("hash", F.col("_i") + 1, RUN)).alias("run")))
     later = runs.join(twice(runs, "run"), F.col("run") == F.col("_key")).where(place > F.col("first"))

@@ -47,6 +47,14 @@ def test_words_are_counted_whatever_parts_them(spark):
     assert [r.text for r in line_runs.remove_repeated_lines(docs).orderBy("doc_id").collect()] == [f"{table}\na\n{wide}", "b\nc", f"d\n{wide}\ne"]
 
 
+def test_equal_lines_at_the_top_of_one_document(spark):
+    for n in (5, 6, 7):
+        text = "\n".join(["a line"] * n)
+        found = line_runs.remove_repeated_lines(documents(spark, [(1, text)])).first()
+        assert (found.text, found.removed) == ("a line", n - 1)
+        assert [found.text] == plain_removal([(1, text)])
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD + ODD)
     found = line_runs.remove_repeated_lines(docs)
