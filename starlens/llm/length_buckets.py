@@ -63,7 +63,7 @@ def pack(docs: DataFrame, length: str = "n_tokens", context: int = 8192, buckets
     ends = boundaries([r[0] for r in histogram], [r[1] for r in histogram], buckets)
     fits = F.array_min(F.filter(F.array(*map(F.lit, ends)), lambda e: e >= F.col("n_tokens"))) if ends else F.lit(0)
     placed = pieces.withColumn("padded_to", fits.cast("long"))
-    room = F.greatest(F.floor(F.lit(batch_tokens) / F.col("padded_to")), F.lit(1))
+    room = F.greatest(F.floor(F.lit(batch_tokens) / F.greatest("padded_to", F.lit(1))), F.lit(1))
     return numbered(placed, "padded_to", "_order").select(
         "doc_id", "start", "n_tokens", "padded_to",
         F.floor(F.col("number") / room).alias("batch"), F.pmod("number", room).alias("slot"))

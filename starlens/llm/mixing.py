@@ -47,7 +47,7 @@ def mix(docs: DataFrame, tokens: Column, entropy: float | None = 0.9, repeats: f
     sources = light.groupBy("_key").agg(F.sum("_n").alias("_tokens"))
     total = sources.agg(F.sum("_tokens")).first()[0] or 0
     sources = settle(sources.withColumn("share", F.col("_tokens") / total))
-    power = exponent(sources, entropy, repeats, budget and budget / total)
+    power = exponent(sources, entropy, repeats, budget / total if budget and total else None)
 
     weights = sources.withColumn("w", F.pow("share", F.lit(power)))
     norm, widest = weights.agg(F.sum("w"), F.max(F.col("_tokens") / F.col("w"))).first() if total else (1.0, 1.0)

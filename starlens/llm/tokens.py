@@ -14,20 +14,37 @@ from pyspark.sql import functions as F
 # How the vocabulary's texts are cut before pairs are merged.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED = 500_000  # counts by word that a worker keeps at most
+LONGEST = 100  # characters of a word whose count is kept
+# Runs of white space that are encoded apart: the pattern's look ahead fails on much longer ones.
+WIDE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 class WordCounts(dict):
     """Tokens of a word with the space before it, counted when first asked for."""
 
-    def __init__(self, encoding: tiktoken.Encoding):
-        self.encoding = encoding
+    def __init__(self, ranks: bytes):
+        self.encoding, self.spaces = encoding(ranks), encoding(ranks, r"\s+")
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED:
-            self.clear()
-        self[word] = n = len(self.encoding.encode_ordinary(" " + word))
+        n = self.whole(" " + word)
+        if len(word) <= LONGEST:
+            if len(self) >= CACHED:
+                self.clear()
+            self[word] = n
         return n
 
+    def whole(self, text: str) -> int:
+        """The length of a text encoded at once.
+
+        The last sign of a run of white space belongs to the word after it.
+        """
+        n = at = 0
+        for run in WIDE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            n += len(self.encoding.encode_ordinary(text[at:run.start()])) + len(self.spaces.encode_ordinary(text[run.start():end]))
+            at = end
+        return n + len(self.encoding.encode_ordinary(text[at:]))
+
     def tokens(self, text: str | None) -> int:
         """The length of the encoded text.
 
@@ -38,9 +55,9 @@ class WordCounts(dict):
         if not text:
             return 0
         if re.search(r"\s \s|  | $", text):
-            return len(self.encoding.encode_ordinary(text))
+            return self.whole(text)
         first, *rest = text.split(" ")
-        return len(self.encoding.encode_ordinary(first)) + sum(map(self.__getitem__, rest))
+        return self.whole(first) + sum(map(self.__getitem__, rest))
 
 
 def vocabulary(path: str | None = None) -> bytes:
@@ -49,9 +66,9 @@ def vocabulary(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes, pattern: str = PIECES) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=PIECES, special_tokens={},
+    return tiktoken.Encoding("ranks", pat_str=pattern, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
@@ -62,7 +79,7 @@ def token_count(text: str | Column = "text", path: str | None = None) -> Column:
     @F.pandas_udf("bigint")
     def count(texts: pd.Series) -> pd.Series:
         if not made:  # once in each task
-            made.append(WordCounts(encoding(ranks)))
+            made.append(WordCounts(ranks))
         return texts.map(made[0].tokens).astype("int64")
 
     # So called, a text is encoded once, and not again for each filter on its length.

@@ -44,7 +44,8 @@ def test_mixture_of_odd_rows(spark):
     found = mixing.mix(docs, mixing.words())
     assert found.columns == [*docs.columns, "source_weight", "pass", "position"]
     assert {r.doc_id for r in found.where("pass = 0").collect()} == {r[0] for r in ODD}
-    assert mixing.mix(docs.limit(0), mixing.words()).count() == 0
+    assert mixing.mix(docs.limit(0), mixing.words()).collect() == []
+    assert mixing.mix(docs.limit(0), mixing.words(), budget=100).collect() == []
 
 
 def test_token_counts_equal_encoding_whole_texts(spark):
@@ -52,12 +53,23 @@ def test_token_counts_equal_encoding_whole_texts(spark):
     encoding = tokens.encoding(tokens.vocabulary())
     parts = ["word", " ", " ", "  ", "\n", "\n\n", "\t", "It's", "don't", "é", " ", "12,5", "-", "Ünï", "    ", " \n"]
     texts = [t for _, t, *_ in ODD] + ["".join(draw.choice(parts) for _ in range(draw.randrange(30))) for _ in range(3000)]
-    counts = tokens.WordCounts(encoding)
+    counts = tokens.WordCounts(tokens.vocabulary())
     assert [counts.tokens(t) for t in texts] == [len(encoding.encode_ordinary(t or "")) for t in texts]
     docs = documents(spark, ODD)
     assert docs.select(tokens.token_count().alias("n")).agg(F.sum("n")).first()[0] == sum(len(encoding.encode_ordinary(r[1] or "")) for r in ODD)
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\u3000"])
+def test_long_white_space_is_counted_exactly(space):
+    encoding = tokens.encoding(tokens.vocabulary())
+    counts = tokens.WordCounts(tokens.vocabulary())
+    for n in (9_999, 10_000, 12_345):
+        for text in (space * n, "a" + space * n, space * n + "word", "one" + space * n + "two " + space * n + " three"):
+            assert counts.tokens(text) == len(encoding.encode_ordinary(text))
+    half, whole = counts.tokens("a" + space * 2_500_001 + "b"), counts.tokens("a" + space * 5_000_001 + "b")
+    assert whole - half == pytest.approx(half, abs=10)
+
+
 def test_histogram_answers_every_limit(spark):
     draw = random.Random(10)
     sizes = [int(draw.expovariate(1 / 900)) for _ in range(800)] + [0, 0, 70_000]
@@ -71,7 +83,7 @@ def test_histogram_answers_every_limit(spark):
         r = length_histogram.at_limit(found, limit).first()
         assert (r.docs_over, r.truncated_tokens) == (sum(n > limit for n in sizes), sum(min(n, limit) for n in sizes))
     assert length_histogram.length_at(found, 0.5).first()[0] == sorted(sizes)[math.ceil(len(sizes) / 2) - 1]
-    assert length_histogram.length_histogram(table.limit(0)).count() == 0
+    assert length_histogram.length_histogram(table.limit(0)).collect() == []
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -99,4 +111,5 @@ def test_packing_holds_every_token_once(spark):
     assert all(sorted(s) == list(range(len(s))) and len(s) * size <= 2048 for (size, _), s in batches.items())
     full = [len(s) == 2048 // size for (size, _), s in batches.items()]
     assert full.count(False) <= 5
-    assert length_buckets.pack(docs.limit(0)).count() == 0
+    assert length_buckets.pack(docs.limit(0)).collect() == []
+    assert length_buckets.pack(docs.where("n_tokens is null or n_tokens = 0")).collect() == []
