@@ -67,7 +67,7 @@ def dataset_profile(repos: DataFrame, sample: int = PROFILE_LANGUAGE_SAMPLE) ->
                                       F.lit(None).cast("string").alias("l")))
             .unionByName(languages.select(F.lit(0).alias("n"), F.lit(None).cast("int").alias("y"),
                                           F.col("language").alias("l"))))
-    return rows.agg(F.sum("n").cast("bigint").alias("row_count"),
+    return rows.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
                     columns.alias("columns"),
                     F.sort_array(F.collect_list("y")).alias("years"),
                     F.sort_array(F.collect_list("l")).alias("languages"))

@@ -24,6 +24,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streams keep one row per repository or write: on disk, not in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Let Spark delete the checkpoint files it wrote once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -118,6 +118,8 @@ def test_profile_samples_languages_by_code_point(spark):
     assert row["years"] == [2020, 2021, 2022]
     assert row["languages"] == sorted(names, key=lambda s: [ord(ch) for ch in s])[:10]
     assert row["columns"][:3] == ["id", "name", "language"]
+    empty = M.dataset_profile(spark.createDataFrame([], COMPACT_REPO)).collect()[0]
+    assert (empty["row_count"], empty["years"], empty["languages"]) == (0, [], [])
 
 
 def test_top_repos_ties_put_null_names_last(spark):
