@@ -1,14 +1,18 @@
 """Corpus jobs over a folder of Parquet tables.
 
 Each takes the session and the folder that holds documents.parquet (doc_id, text,
-lang, source) or embeddings.parquet (vec_id, embedding).
+lang, source), embeddings.parquet (vec_id, embedding) or benchmark.parquet (item_id,
+text).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import length_buckets, length_histogram, licenses, line_runs, mixing, near_vectors, outliers, secrets, simhash
+from . import (best_fit, fill_middle, length_buckets, length_histogram, lexical_search, licenses, line_runs, mixing,
+               near_vectors, outliers, secrets, simhash)
+from .token_ids import token_pieces
 from .tokens import token_count
 
 
@@ -62,3 +66,24 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Secrets in every document, found by models trained on the same documents."""
     docs = documents(spark, tables)
     return secrets.scan(docs, secrets.train_on(docs))
+
+
+def middle_samples(spark: SparkSession, tables: str) -> DataFrame:
+    """Fill-in-the-middle samples of every document, as digests of the sample and of the
+    text rebuilt from it."""
+    made = fill_middle.fill_in_middle(documents(spark, tables), unit="line")
+    return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_middle.restored(), 256).alias("restored_sha256"))
+
+
+def best_fit_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's tokens in pieces of up to 2048, packed into as few sequences."""
+    cut = documents(spark, tables).select("doc_id", F.posexplode(token_pieces(longest=2048)).alias("piece", "ids"))
+    pieces = cut.select("doc_id", "piece", (F.col("piece").cast("long") * 2048).alias("start"),
+                        (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"))
+    return best_fit.pack(pieces, capacity=2048)
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"), top=50)
