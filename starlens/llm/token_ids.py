@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 CACHED = 500_000  # words whose ids a worker keeps at most
 LONGEST = 100  # characters of a word that is kept
 AT_ONCE = 1_000_000  # characters that are cut into words at a time
-STOPS = ".,;:!?"
+SIGNS = string.punctuation.replace("'", "")  # after an apostrophe, letters may belong to it
 
 
 class Encoder:
@@ -28,6 +29,9 @@ class Encoder:
     def __init__(self, vocabulary: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        ids = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(ids.values()) + 1, bool)
+        self.ends[[i for token, i in ids.items() if token.endswith(self.tokenizer.model.end_of_word_suffix or "")]] = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
@@ -49,30 +53,41 @@ class Encoder:
     def _take(self, waiting: list[tuple[int, list[str]]], found: list[list[bytes]]) -> None:
         if len(self.known) > CACHED:
             self.known.clear()
-        new = set().union(*(words for _, words in waiting)).difference(self.known)
+        new = list(set().union(*(words for _, words in waiting)).difference(self.known))
         self._learn(new)
         for i, words in waiting:
             found[i].append(b"".join(map(self.known.__getitem__, words)))
-        for word in new:
-            if len(word) > LONGEST:
-                self.known.pop(word, None)
-
-    def _learn(self, words: set[str]) -> None:
-        """Stops after plain letters are tokens of their own, so that words which
-        differ only in these are encoded once."""
-        cut = {}
-        for word in words:
-            stem = word.rstrip(STOPS)
-            cut[word] = (stem.lower(), word[len(stem):]) if stem.isascii() and stem.isalpha() else (word, "")
-        parts = {part for pair in cut.values() for part in pair}.difference(self.known)
-        parts = list(parts)
-        for part, made in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
-            self.known[part] = np.array(made.ids, "<u4").tobytes()
-        known = self.known
-        known.update({word: known[stem] + known[stops] for word, (stem, stops) in cut.items()})
-        for part in parts:
-            if len(part) > LONGEST and part not in words:
-                del known[part]
+        for word in [word for word in new if len(word) > LONGEST]:
+            self.known.pop(word)
+            self.known.pop(word.rstrip(SIGNS), None)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes new words, those of letters in one go: each of them ends with a token
+        that is marked as a word's end.  Signs after the letters are tokens of their own,
+        so words that differ only in these are encoded once."""
+        stems = [word.rstrip(SIGNS) for word in words]
+        known, new = self.known, set(stems).difference(self.known)
+        signs = self._one_by_one({word[len(stem):] for word, stem in zip(words, stems, strict=True)})
+        known.update(self._in_a_row([stem for stem in new if stem.isalpha()]))
+        known.update(self._one_by_one(new.difference(known)))
+        for word, stem in zip(words, stems, strict=True):
+            if word != stem:
+                known[word] = known[stem] + signs[word[len(stem):]]
+
+    def _one_by_one(self, parts: set[str]) -> dict[str, bytes]:
+        made = self.tokenizer.encode_batch_fast(list(parts), add_special_tokens=False)
+        return {part: np.array(m.ids, "<u4").tobytes() for part, m in zip(parts, made, strict=True)}
+
+    def _in_a_row(self, stems: list[str]) -> dict[str, bytes]:
+        found = {}
+        for i in range(0, len(stems), 1000):
+            some = stems[i:i + 1000]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(some):  # else a letter has become several signs in lower case
+                raw, at = ids.tobytes(), [0, *(4 * ends).tolist()]
+                found.update(zip(some, map(raw.__getitem__, map(slice, at, at[1:])), strict=True))
+        return found
 
 
 def _parts(text: str) -> Iterator[str]:
