@@ -58,14 +58,14 @@ class Encoder:
         for i, words in waiting:
             found[i].append(b"".join(map(self.known.__getitem__, words)))
         for word in [word for word in new if len(word) > LONGEST]:
-            self.known.pop(word)
+            self.known.pop(word, None)
             self.known.pop(word.rstrip(SIGNS), None)
 
     def _learn(self, words: list[str]) -> None:
         """Encodes new words, those of letters in one go: each of them ends with a token
         that is marked as a word's end.  Signs after the letters are tokens of their own,
         so words that differ only in these are encoded once."""
-        stems = [word.rstrip(SIGNS) for word in words]
+        stems = [stem if (stem := word.rstrip(SIGNS)).isalpha() else word for word in words]
         known, new = self.known, set(stems).difference(self.known)
         signs = self._one_by_one({word[len(stem):] for word, stem in zip(words, stems, strict=True)})
         known.update(self._in_a_row([stem for stem in new if stem.isalpha()]))
