@@ -13,6 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.operators import as_of as A
+from starlens.operators import bucketed as B
 from starlens.operators import cells as C
 from starlens.operators import cleaning as K
 from starlens.operators import crawl as R
@@ -470,6 +472,19 @@ def crawl_plan_gaps(spark: SparkSession, root: str) -> DataFrame:
     return R.crawl_plan_gaps(tables.crawl_log(spark, root), tables.crawl_plan(spark, root))
 
 
+def state_at_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Each search item beside what the write log knew of its repository when it was fetched."""
+    return A.state_at_fetch(tables.search_pages(spark, root), tables.repo_writes(spark, root))
+
+
+def incremental_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the snapshot in buckets and apply the write log run by run, rewriting only
+    what a run touches; returns what each run did."""
+    target = out or scratch_path(spark, "incremental-upsert")
+    B.create(_repos(spark, root), target)
+    return B.apply_runs(tables.repo_writes(spark, root), target)
+
+
 # Streaming -------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, purpose: str, sink: str | None, checkpoint: str | None):
