@@ -91,7 +91,7 @@ def language_mismatch(pages: DataFrame) -> DataFrame:
         .withColumn("other_share", F.col("other") / F.col("items")))
 
 
-def _page_outcomes(pages: DataFrame, plan: DataFrame) -> DataFrame:
+def page_outcomes(pages: DataFrame, plan: DataFrame) -> DataFrame:
     """One row per (crawl, page number): the counted (latest) row's
     ``page_id`` and item count, the largest ``total_count`` any usable
     response for the page reported, and whether the paging rule consumes
@@ -122,7 +122,7 @@ def consumed_pages(pages: DataFrame, plan: DataFrame) -> DataFrame:
     paging rule: from page 1, take the latest row of each page number; stop
     at the first page that is missing, unusable or empty, and never pass the
     plan's page cap."""
-    return (_page_outcomes(pages, plan).where(F.col("_consumed"))
+    return (page_outcomes(pages, plan).where(F.col("_consumed"))
             .select(*CRAWL_COLUMNS, "page", F.col("_row.page_id").alias("page_id"),
                     F.col("_row._n").cast("bigint").alias("items")))
 
@@ -140,7 +140,7 @@ def search_truncation(pages: DataFrame, plan: DataFrame) -> DataFrame:
     """
     caps = plan.groupBy(*PLAN_KEYS).agg(
         F.max(F.col("max_pages").cast("bigint") * F.col("per_page")).alias("cap"))
-    out = (_page_outcomes(pages, plan).groupBy(*CRAWL_COLUMNS).agg(
+    out = (page_outcomes(pages, plan).groupBy(*CRAWL_COLUMNS).agg(
         F.max("_reported").alias("reported_total"),
         F.coalesce(F.sum(F.when(F.col("_consumed"), F.col("_row._n"))), F.lit(0)).cast("bigint").alias("collected"))
         .join(caps, PLAN_KEYS, "left"))

@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators import as_of as A
+from starlens.operators import breaks
 from starlens.operators import bucketed as B
 from starlens.operators import cells as C
 from starlens.operators import cleaning as K
 from starlens.operators import crawl as R
+from starlens.operators import hidden
 from starlens.operators import history as H
 from starlens.operators import inference as N
 from starlens.operators import ingest as I
 from starlens.operators import merge as G
+from starlens.operators import run_profiles, similar
 from starlens.operators import sketches as S
 from starlens.operators import summary as M
+from starlens.operators import topic_sets
 from starlens.operators import topics as P
 from starlens.operators import topk as T
 from starlens.operators import trends as W
@@ -33,6 +37,7 @@ from starlens.plans import views as V
 from starlens.session import checkpoint_root, scratch_path
 from starlens.sources import ndjson, search, tables
 from starlens.sources.store import write_new_table
+from starlens.streaming import alerts as SA
 from starlens.streaming import pages as SP
 from starlens.streaming import writelog as SW
 
@@ -485,6 +490,46 @@ def incremental_upsert(spark: SparkSession, root: str, out: str | None = None) -
     return B.apply_runs(tables.repo_writes(spark, root), target)
 
 
+# What the tables don't say ------------------------------------------------------
+
+def hidden_repositories(spark: SparkSession, root: str) -> DataFrame:
+    """How many repositories and stars the search's result cap hid in each full language and year."""
+    return hidden.hidden_repositories(tables.search_pages(spark, root), tables.crawl_plan(spark, root))
+
+
+def renamed_repositories(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of repositories that look like one project listed twice."""
+    return similar.renamed_repositories(_repos(spark, root))
+
+
+def topic_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which topic tags imply another, with confidence and lift."""
+    return topic_sets.topic_rules(_repos(spark, root))
+
+
+def topic_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Topic tags grouped into themes by which ones repositories use together."""
+    return topic_sets.topic_communities(_repos(spark, root))
+
+
+def topic_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """The creation years in which each topic tag was in fashion."""
+    return topic_sets.topic_bursts(_repos(spark, root))
+
+
+def growth_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """The months in which each language's star growth changed its level."""
+    return breaks.growth_breaks(tables.repo_writes(spark, root))
+
+
+def profile_by_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store a summary of each ingest run, and describe each run and all up to it from the
+    summaries alone."""
+    target = out or scratch_path(spark, "run-profiles")
+    run_profiles.add_runs(tables.repo_writes(spark, root), target)
+    return run_profiles.profile_by_run(run_profiles.stored(spark, target))
+
+
 # Streaming -------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, purpose: str, sink: str | None, checkpoint: str | None):
@@ -525,6 +570,14 @@ def pages_stream_ingest(spark: SparkSession, root: str, sink: str | None = None,
     return SP.run_pages_ingest(pages, _repos(spark, root), sink, checkpoint)
 
 
+def star_alerts_stream(spark: SparkSession, root: str, sink: str | None = None,
+                       checkpoint: str | None = None) -> DataFrame:
+    """Stream the write log into alerts on repositories that gain 100 stars within a week."""
+    sink, checkpoint = _stream_paths(spark, "star-alerts", sink, checkpoint)
+    log = SW.read_write_log(spark, root, "repo_writes.parquet")
+    return SA.run_star_alerts(log, sink, checkpoint)
+
+
 # Inference -------------------------------------------------------------------
 
 def language_inference(spark: SparkSession, root: str) -> DataFrame:
