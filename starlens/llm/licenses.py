@@ -70,9 +70,22 @@ LICENSES = [
     ("cc-by", "creative commons attribution", "creative commons attribution", "1 0|2 0|2 5|3 0|4 0"),
     ("cc-by-sa", "creative commons attribution", "creative commons attribution share ?alike", "1 0|2 0|2 5|3 0|4 0"),
     ("cc-by-nc", "creative commons attribution", "creative commons attribution non ?commercial", "1 0|2 0|2 5|3 0|4 0"),
-    ("proprietary", "all rights reserved", "all rights reserved", ""),
 ]
 
+# Short identifiers, as they follow "SPDX-License-Identifier:", and their labels.  A
+# version may follow.
+IDENTIFIERS = {
+    "0BSD": "0bsd", "AFL": "afl", "AGPL": "agpl", "APSL": "apsl", "Apache": "apache", "Artistic": "artistic", "BSD-2-Clause": "bsd-2-clause",
+    "BSD-3-Clause": "bsd-3-clause", "BSD-4-Clause": "bsd-4-clause", "BSL": "boost", "BUSL": "bsl", "Beerware": "beerware", "BlueOak": "blueoak",
+    "CC-BY": "cc-by", "CC-BY-NC": "cc-by-nc", "CC-BY-NC-ND": "cc-by-nc-nd", "CC-BY-NC-SA": "cc-by-nc-sa", "CC-BY-ND": "cc-by-nd",
+    "CC-BY-SA": "cc-by-sa", "CC0": "cc0", "CDDL": "cddl", "CECILL": "cecill", "CPL": "cpl", "ECL": "ecl", "EPL": "epl", "EUPL": "eupl",
+    "Elastic": "elastic", "GFDL": "gfdl", "GPL": "gpl", "HPND": "hpnd", "ISC": "isc", "JSON": "json", "LGPL": "lgpl", "LPPL": "lppl", "MIT": "mit",
+    "MIT-0": "mit", "MPL": "mpl", "MS-PL": "ms-pl", "MS-RL": "ms-rl", "MulanPSL": "mulan", "NCSA": "ncsa", "ODC-By": "odc-by", "ODbL": "odbl",
+    "OFL": "ofl", "OSL": "osl", "OpenSSL": "openssl", "PDDL": "pddl", "PHP": "php", "PSF": "python", "PostgreSQL": "postgresql", "Python": "python",
+    "QPL": "qpl", "Ruby": "ruby", "SSPL": "sspl", "UPL": "upl", "Unlicense": "unlicense", "Vim": "vim", "W3C": "w3c", "WTFPL": "wtfpl", "X11": "x11",
+    "ZPL": "zpl", "Zlib": "zlib",
+}
+
 # Phrasings, the surest first: a score, what each such statement contains, and the
 # words around name and version.  A version may be written onto the name, as in GPLv3.
 VERSION = "(?: license)?(?: version| v)? ?v?(?:{version})(?: or(?: any)? later(?: version)?| only)?"
@@ -90,7 +103,7 @@ PHRASINGS = [
 # label, words that each match contains, pattern.  Where licences share a sentence,
 # what follows it tells them apart, up to where the next licence starts; their rules
 # match the same words, so that the first one that fits counts.
-WORDING = 0.97
+WORDING, SURE = 0.97, 1.0
 LATER = "(?=(?: (?!redistribution and use )[^ ]++){0,300}? "
 ANYONE = "permission is hereby granted free of charge"
 FORMS = "redistribution and use in source and binary forms"
@@ -130,6 +143,25 @@ SENTENCES = [
     ("ofl", "neither the font software", "neither the font software nor any of its individual components in original or modified versions may be sold by itself"),
     ("cc0", "copyright and related or neighboring rights to", "waived all copyright and related or neighboring rights to"),
     ("sspl", "functionality of the program or a modified version available to third parties as a service", "if you make the functionality of the program or a modified version available to third parties as a service"),
+    ("proprietary", "proprietary and confidential", "proprietary and confidential"),
+    ("proprietary", "confidential and proprietary", "confidential and proprietary(?: information| property)?"),
+    ("proprietary", "unauthorized copying of this file", "unauthorized copying of this file via any medium is strictly prohibited"),
+    ("proprietary", "no part of this", "no part of this (?:software|program|source code|file|document|publication) may be (?:copied|reproduced|used)"),
+    ("proprietary", "without the prior written", "may not be (?:copied|reproduced|disclosed|distributed|used)(?: [^ ]+){0,12}? without the prior written (?:permission|consent)"),
+    ("gpl", "either version", "gnu general public license as published by the free software foundation either version"),
+    ("lgpl", "either version", "(?:lesser|library) general public license as published by the free software foundation either version"),
+    ("agpl", "either version", "affero general public license as published by the free software foundation either version"),
+    ("apache", "you may not use this file except", "apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    ("epl", "made available under the terms of the eclipse", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("cddl", "subject to the terms of the common development", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("mpl", "are subject to the mozilla public license", "the contents of this file are subject to the mozilla public license"),
+    ("ms-pl", "governs use of the accompanying software", "this license governs use of the accompanying software if you use the software you accept this license"),
+    ("json", "used for good not evil", "the software shall be used for good not evil"),
+    ("beerware", "buy me a beer in return", "you can buy me a beer in return"),
+    ("vim", "vim is charityware", "vim is charityware"),
+    ("lppl", "under the conditions of the latex project", "may be distributed and or modified under the conditions of the latex project public license"),
+    ("php", "includes php software", "this product includes php software freely available from"),
+    ("x11", "the name of the x consortium shall not be used", "the name of the x consortium shall not be used in advertising"),
     ("bsl", "make non production use of the licensed work", "create derivative works redistribute and make non production use of the licensed work"),
 ]
 
@@ -143,6 +175,9 @@ def rules() -> list[tuple[str, str, str, str, float]]:
     Whatever the pattern matches contains both the keyword and the cue.
     """
     made = [(label, f" {keyword} ", " ", f" {text}(?= )", WORDING) for label, keyword, text in SENTENCES]
+    for name, label in IDENTIFIERS.items():
+        words = name.lower().replace("-", " ")
+        made.append((label, " spdx ", f" {words}", f" spdx license identifier {words}(?: v?[0-9]+)*(?: only| or later)?(?= )", SURE))
     for score, cue, phrasing in PHRASINGS:
         for label, keyword, name, versions in LICENSES:
             if "{version}" in phrasing and not versions and score != 1.0:
@@ -165,7 +200,8 @@ def scan(docs: DataFrame) -> DataFrame:
     as a-z; a missing text has none.  places: each place of one of PHRASES, as
     (start, end, label), counted in words.  detections: what the rules found, as
     (start, end, priority, label, score), in order.  Of detections that overlap,
-    one inside another goes, and so does a later one of lower priority.
+    one inside another goes, and so does the one of lower priority.  Repeated rows each
+    get a row, and a text of any length is scanned whole.
 
     A rule is tried only if its keyword and its cue occur, and a text is looked at
     closely only if it has the keyword of some rule.
@@ -233,7 +269,9 @@ def _resolved(found: Column) -> Column:
     def add(state: Column, x: Column) -> Column:
         end = -x["back"]
         stays = (x["start"] >= state["end"]) | ((end > state["end"]) & (x["priority"] < state["priority"]))
-        more = F.struct(end.alias("end"), x["priority"].alias("priority"), F.concat(state["out"], F.array(F.struct(
+        overruled = (x["start"] < state["end"]).cast("int")  # what it begins in is less sure
+        before = F.slice(state["out"], F.lit(1), F.size(state["out"]) - overruled)
+        more = F.struct(end.alias("end"), x["priority"].alias("priority"), F.concat(before, F.array(F.struct(
             x["start"].alias("start"), end.alias("end"), x["priority"].alias("priority"), x["label"].alias("label"), x["score"].alias("score")))).alias("out"))
         return F.when(stays, more).otherwise(state)
 

@@ -66,7 +66,32 @@ def test_licences_named_without_the_word(spark):
     wanted |= {name: [label] for name, label in names.items() if name[-1].isdigit()}
     wanted |= {"Python licensed": ["python"], "Licensed under PostgreSQL": ["postgresql"], "OpenSSL licensed": ["openssl"]}
     assert labels_of(spark, list(wanted)) == wanted
-    assert {label for label, *_ in licenses.LICENSES} - {x for found in wanted.values() for x in found} == {"proprietary"}
+    assert {label for label, *_ in licenses.LICENSES} - {x for found in wanted.values() for x in found} == set()
+
+
+def test_every_identifier(spark):
+    wanted = {f"// SPDX-License-Identifier: {name}{version}": [label] for name, label in licenses.IDENTIFIERS.items()
+              for version in ("", "-2.0", "-1.3-only", "-3.0-or-later")}
+    assert labels_of(spark, list(wanted)) == wanted
+
+
+def test_headers_of_source_files(spark):
+    """Made-up files with the headers that are usual."""
+    wanted = {
+        "Copyright 2020 The Authors. All rights reserved. Licensed under the Apache License, Version 2.0": ["apache"],
+        "Copyright (c) 2020. All rights reserved.\nUse of this source code is governed by a BSD-style license": ["bsd"],
+        "All rights reserved. This file is released under the MIT License.": ["mit"],
+        "(c) 2019 The Authors, all rights reserved": [],
+        "This software is proprietary and confidential. All rights reserved.": ["proprietary"],
+        "Unauthorized copying of this file, via any medium, is strictly prohibited.": ["proprietary"],
+        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3": ["gpl"],
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1": ["lgpl"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl"],
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0": ["epl"],
+        "The contents of this file are subject to the terms of the Common Development and Distribution License": ["cddl"],
+        "The Software shall be used for Good, not Evil.": ["json"],
+    }
+    assert labels_of(spark, list(wanted)) == wanted
 
 
 def test_other_names_and_attached_versions(spark):
