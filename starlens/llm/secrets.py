@@ -8,8 +8,12 @@ them makes a string likelier.
 from __future__ import annotations
 
 import hashlib
+import random as rng
 import re
-from collections.abc import Iterator
+import string
+import uuid
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,13 +28,14 @@ FORMS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 RANDOM = "random"  # the kind of what only the models find
-STRING = r"[A-Za-z0-9+/_=-]{16,}"  # what is scored: long strings without spaces
+LONG = 16
+STRING = rf"[A-Za-z0-9+/_=-]{{{LONG},}}"  # what is scored: long strings without spaces
 WORD = r"[A-Za-z0-9+/_=-]{6,}"  # what ordinary strings are learnt from
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 EDGE = len(ALPHABET)  # stands before the first character
 CODES = np.full(128, EDGE, np.int64)
 CODES[[ord(c) for c in ALPHABET]] = np.arange(EDGE)
-THRESHOLD = 0.7  # least log-likelihood ratio for each character
+THRESHOLD = 0.5  # least log-likelihood ratio for each character; parts held-out keys from names and digests best
 
 
 def usual_forms(text: str) -> list[tuple[int, int, str]]:
@@ -49,16 +54,66 @@ def pairs(strings: list[str]) -> np.ndarray:
     return np.bincount(codes[:-1][follows] * (EDGE + 1) + codes[1:][follows], minlength=(EDGE + 1) ** 2)
 
 
+def _keys(draw: rng.Random) -> str:
+    """Random strings as programs make them for keys and passwords."""
+    signs = draw.choice([ALPHABET[:62], ALPHABET[:62], ALPHABET[:64], ALPHABET[:62] + "-_", string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits])
+    return "".join(draw.choices(signs, k=draw.randint(16, 64)))
+
+
+# Words that names in programs are made of.
+WORDS = """access add address array async base block buffer build byte cache call change check class client close code column command
+config connection content context control count create current data date default delete device document element enable engine error event
+execute factory field file filter format frame function group handler header height helper image index info input instance item java key
+label language layer length level library line link list load local lock log main manager map max member memory message method min mode
+model module name network node null number object offset option order output package page parameter parent parse path pattern point port
+position process project property provider query queue random range read record reference remote remove render request resource response
+result return root row rule sample schema script search section select send server service session set size source start state status
+string style system table tag target task template test text thread time token tree type unit update user util value version view
+width window worker write xml""".split()
+
+
+def _name(draw: rng.Random) -> str:
+    """A name in one of the usual spellings, or a path."""
+    words = draw.choices(WORDS, k=draw.randint(3, 6))
+    big = [w.capitalize() for w in words]
+    made = draw.choice(["".join(big), words[0] + "".join(big[1:]), "_".join(words), "-".join(words), "_".join(words).upper(), "/" + "/".join(words)])
+    return made + draw.choice(["", "", str(draw.randrange(100))])
+
+
+# Strings that are as long as keys, but open to all: each kind is a labelled sample.
+HARMLESS: dict[str, Callable[[rng.Random], str]] = {
+    "name": _name,
+    "identifier": lambda draw: str(uuid.UUID(int=draw.getrandbits(128))),
+    "digest": lambda draw: f"{draw.getrandbits(160):040x}",
+    "number": lambda draw: "-".join(str(draw.getrandbits(draw.choice([12, 30, 60]))) for _ in range(draw.randint(1, 3))),
+    "date": lambda draw: f"{draw.randint(1990, 2040)}-{draw.randint(1, 12):02}-{draw.randint(1, 28):02}T{draw.randrange(24):02}{draw.randrange(60):02}{draw.randrange(60):02}Z",
+    "rule": lambda draw: draw.choice("-=_/+") * draw.randint(16, 80),
+}
+
+
+@cache
+def made_samples(n: int = 4000) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The pairs of made random strings, and of each harmless kind."""
+    draw = rng.Random(0)
+    return pairs([_keys(draw) for _ in range(n)]), [pairs([make(draw) for _ in range(n)]) for make in HARMLESS.values()]
+
+
 def log_ratios(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """By how much a step from one character to the next speaks for a random
-    string: the difference of the two models' log-probabilities.  After a character
-    that is rare in the samples, a model relies on how common the next one is."""
+    string: the difference of the two models' log-probabilities.
+
+    The samples given are joined by made ones.  An ordinary step is one that some kind of
+    ordinary strings makes, however rare that kind is, so each kind has an equal say.
+    After a character that is rare in the samples, a model relies on how common the
+    next one is.
+    """
     def model(counts: np.ndarray) -> np.ndarray:
         table = counts.reshape(EDGE + 1, EDGE + 1)[:, :EDGE]
         common = (table.sum(0) + 0.5) / (table.sum() + 0.5 * EDGE)
-        return np.log((table + 5 * common) / (table.sum(1, keepdims=True) + 5))
+        return (table + 5 * common) / (table.sum(1, keepdims=True) + 5)
 
-    return model(random) - model(ordinary)
+    keys, harmless = made_samples()
+    return np.log((model(random) + model(keys)) / 2) - np.log(sum(map(model, [ordinary, *harmless])) / (1 + len(harmless)))
 
 
 def randomness(string: str, ratios: np.ndarray) -> float:
@@ -89,13 +144,17 @@ def train(samples: DataFrame) -> np.ndarray:
 
 def train_on(docs: DataFrame) -> np.ndarray:
     """The log-ratios learnt from texts: values of secrets in the usual forms are
-    random samples, all other strings of letters, digits and signs ordinary ones."""
+    random samples, all other strings of letters, digits and signs ordinary ones, but for
+    long ones that look random to models of the made samples alone."""
+    none = np.zeros((EDGE + 1) ** 2)
+    first = log_ratios(none, none)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((2, (EDGE + 1) ** 2), np.int64)
         for x in batches:
             for text in x["text"].dropna():
                 random, ordinary = _labelled(text)
-                sums[0] += pairs(ordinary)
+                sums[0] += pairs([s for s in ordinary if len(s) < LONG or randomness(s, first) <= THRESHOLD])
                 if random:
                     sums[1] += pairs(random)
         label, pair = sums.nonzero()
@@ -110,7 +169,8 @@ def scan(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) -> D
     forms.  Positions are in characters, the end exclusive.
 
     A long string that touches none of the usual forms is a secret if the models
-    find it random enough.  A missing text has no secrets.
+    find it random enough.  A missing text has no secrets; repeated rows each get a
+    row, and a text of any length is scanned whole.
     """
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:

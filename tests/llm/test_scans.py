@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import uuid
 
 import numpy as np
 
@@ -177,3 +178,27 @@ def test_models_tell_held_out_strings_apart(spark):
     key = made_up_secret(draw, 30)
     found = secrets.scan(documents(spark, [(1, f"the {made_up_word(draw)} is {key} here")]), ratios).first()
     assert found.spans.startswith("random:") and found.n_random == 1
+
+
+def test_secrets_without_a_usual_form(spark):
+    """Made-up keys in texts, among strings that are as long: models trained on the same
+    texts find the keys and little else."""
+    draw = random.Random(8)
+    other = ["Wizard", "jump", "Zebra", "orbit", "Quill", "marble", "Ferry", "cotton"]
+    plain = [lambda: str(uuid.UUID(int=draw.getrandbits(128))), lambda: "-" * draw.randint(16, 60), lambda: "=" * 20, lambda: f"{draw.getrandbits(60):020}",
+             lambda: "20%02d-01-01T000000Z" % draw.randrange(99), lambda: "".join(w.capitalize() for w in draw.choices(other, k=4)),
+             lambda: "_".join(draw.choices(other, k=4)).lower(), lambda: "/" + "/".join(draw.choices(other, k=4)), lambda: "sha1-" + f"{draw.getrandbits(96):024x}"]
+    rows, keys = [], {}
+    for i in range(1200):
+        words = [draw.choice(["see", "the", "file", "und", "dann"]) for _ in range(20)] + [draw.choice(plain)()]
+        if i % 3 == 0:
+            keys[i] = made_up_secret(draw, draw.randint(20, 48))
+            words.append(keys[i])
+        draw.shuffle(words)
+        rows.append((i, " ".join(words)))
+    docs = documents(spark, rows)
+    found = {r.doc_id: r.spans for r in secrets.scan(docs, secrets.train_on(docs)).collect()}
+    texts = dict(rows)
+    hit = [i for i, key in keys.items() if f"random:{texts[i].index(key)}:{texts[i].index(key) + len(key)}" in found[i].split(",")]
+    wrong = sum(len(list(filter(None, spans.split(",")))) for spans in found.values()) - len(hit)
+    assert len(hit) / len(keys) > 0.98 and wrong / len(hit) < 0.02
