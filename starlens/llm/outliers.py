@@ -43,6 +43,8 @@ SIZE = len(VECTOR)
 # Smaller spreads count as this one: where hardly any text has symbols, a text
 # with a few is no outlier.
 FLOOR = 0.05
+STILL = 0.005  # a determinant that falls by less, in its logarithm, has stopped falling
+FIT = "stratum string, start int, center array<double>, whiten array<double>, logdet double"
 
 
 def repeated_words(words: list[bytes], span: int = SPAN) -> int:
@@ -87,7 +89,7 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def verdicts(docs: DataFrame, share: float = 0.75, confidence: float = 0.99999, least: int = 200,
-             rounds: int = 5) -> DataFrame:
+             rounds: int = 50) -> DataFrame:
     """One row per document: its statistics, base_failed, distance and kept.
 
     base_failed: under 20 words, or over 30 % of the words in repeated
@@ -97,7 +99,8 @@ def verdicts(docs: DataFrame, share: float = 0.75, confidence: float = 0.99999,
     share: the part of a group that its estimate rests on.  least: a language
     and source with fewer documents is judged with the rest of its language; if
     those are too few as well, with all such documents; and if these are too
-    few, they are kept with distance null.  Missing languages and sources are
+    few, they are kept with distance null.  rounds: steps after which an estimate
+    stands even if it still improves.  Missing languages and sources are
     groups like others; missing texts have no words and fail.
     """
     rows = settle(measured(docs).withColumns({
@@ -110,13 +113,11 @@ def verdicts(docs: DataFrame, share: float = 0.75, confidence: float = 0.99999,
     rows = settle(rows.join(small(groups), ["_lang", "_source"], "left").drop("_lang", "_source"))
 
     judged = rows.where("not base_failed and stratum is not null").select("stratum", "v")
-    fit = _start(judged)
-    for _ in range(rounds):
-        fit = _concentrate(judged, fit, share)
+    fit = estimates(judged, share, rounds)
     limit = _chi2(confidence, SIZE)
     far = rows.join(small(fit), "stratum", "left").withColumn("distance", F.when(~F.col("base_failed"), F.sqrt(_square())))
     return far.withColumn("kept", F.expr(f"not base_failed and coalesce(distance * distance <= {limit}, true)")).drop(
-        "v", "center", "whiten", "stratum")
+        "v", "center", "whiten", "logdet", "stratum")
 
 
 def keep_usual(docs: DataFrame) -> DataFrame:
@@ -135,8 +136,59 @@ def _groups(counts: DataFrame, least: int) -> DataFrame:
                                 .when(F.lit(left >= least), F.lit("*")).alias("stratum")))
 
 
-def _start(rows: DataFrame) -> DataFrame:
-    """First estimates: medians, and spreads from the quartiles."""
+def estimates(rows: DataFrame, share: float, rounds: int = 50) -> DataFrame:
+    """The centre and scatter of each stratum whose scatter has the least determinant.
+
+    Each start is improved until its determinant stops falling; then the start with the
+    smallest one wins.  rows: stratum and v.  The result has center, whiten (the
+    inverse of the scatter's lower root) and logdet.
+    """
+    moving, done = _starts(rows), []
+    for _ in range(rounds):
+        new = _concentrate(rows, moving, share).withColumnsRenamed({"center": "_center", "whiten": "_whiten", "logdet": "_logdet"})
+        falls = F.col("_logdet") < F.col("logdet") - STILL
+        both = settle(moving.join(new, ["stratum", "start"]).withColumn("_falls", falls))
+        done.append(both.where("not _falls").select(*moving.columns))
+        moving = both.where("_falls").select("stratum", "start", *(F.col(f"_{c}").alias(c) for c in ("center", "whiten", "logdet")))
+        if moving.isEmpty():
+            break
+    every = reduce(DataFrame.union, [moving, *done])
+    best = every.groupBy("stratum").agg(F.min_by(F.struct("center", "whiten", "logdet"), F.struct("logdet", "start")).alias("f"))
+    return settle(best.select("stratum", "f.*"))
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """Several first estimates for each stratum.
+
+    All start from the medians and the spreads between the quartiles.  The first takes
+    the statistics as independent; the others take their correlations from vectors
+    whose far values are pulled in, and from the vectors' directions alone.
+    """
+    fit = _medians(rows)
+    z = F.array(*((F.col("v")[i] - F.col("center")[i]) * F.col("whiten")[i * SIZE + i] for i in range(SIZE)))
+    length = F.greatest(F.sqrt(F.aggregate("z", F.lit(0.0), lambda s, x: s + x * x)), F.lit(1e-9))
+    near = {"tanh": F.transform("z", F.tanh), "sign": F.transform("z", lambda x: x / F.col("length"))}
+    flat = rows.join(small(fit), "stratum").select("stratum", z.alias("z")).withColumn("length", length).select(
+        "stratum", *(x.alias(c) for c, x in near.items()))
+    sums = flat.groupBy("stratum").agg(*(F.sum(F.col(c)[i] * F.col(c)[j]).alias(f"{c}{i}_{j}") for c in near for i in range(SIZE) for j in range(SIZE)))
+
+    def correlated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for x in batches:
+            out = []
+            for r in x.itertuples(index=False):
+                spread, tables = np.diag(np.array(r[2]).reshape(SIZE, SIZE)), np.array(r[3:]).reshape(-1, SIZE, SIZE)
+                out.append((r.stratum, 0, r.center, r.whiten, math.inf))
+                for start, table in enumerate(tables, 1):
+                    width = np.sqrt(np.maximum(np.diag(table), 1e-12))
+                    root = np.linalg.cholesky(0.99 * table / np.outer(width, width) + 0.02 * np.eye(SIZE))
+                    out.append((r.stratum, start, r.center, (np.linalg.inv(root) * spread).ravel().tolist(), math.inf))
+            yield pd.DataFrame(out, columns=["stratum", "start", "center", "whiten", "logdet"])
+
+    return settle(fit.join(sums, "stratum").mapInPandas(correlated, FIT))
+
+
+def _medians(rows: DataFrame) -> DataFrame:
+    """Medians, and spreads from the quartiles."""
     at = [F.percentile_approx(F.col("v")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(SIZE)]
     q = rows.groupBy("stratum").agg(*at)
     spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35, F.lit(FLOOR)) for i in range(SIZE)]
@@ -152,7 +204,7 @@ def _square() -> Column:
 
 
 def _concentrate(rows: DataFrame, fit: DataFrame, share: float) -> DataFrame:
-    """Estimates from the ``share`` of each stratum nearest to its centre.
+    """Estimates from the ``share`` of each stratum nearest to its centre, by start.
 
     Distances fall in narrow bins; sums by bin are all that a step needs, so it
     is one pass over the rows, with few rows per stratum after it.
@@ -161,29 +213,30 @@ def _concentrate(rows: DataFrame, fit: DataFrame, share: float) -> DataFrame:
     sums = [F.count("*").alias("n"), *(F.sum(F.col("v")[i]).alias(f"s{i}") for i in range(SIZE)),
             *(F.sum(F.col("v")[i] * F.col("v")[j]).alias(f"s{i}_{j}") for i, j in pairs)]
     binned = (rows.join(small(fit), "stratum").withColumn("bin", F.floor(32 * F.log(_square() + 1e-3)))
-              .groupBy("stratum", "bin").agg(*sums))
-    whole = Window.partitionBy("stratum")
+              .groupBy("stratum", "start", "bin").agg(*sums))
+    whole = Window.partitionBy("stratum", "start")
     before = whole.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     inner = (binned.withColumns({"_before": F.coalesce(F.sum("n").over(before), F.lit(0)), "_all": F.sum("n").over(whole)})
              .where(F.col("_before") < share * F.col("_all")))
     names = ["n", *(f"s{i}" for i in range(SIZE)), *(f"s{i}_{j}" for i, j in pairs)]
-    total = inner.groupBy("stratum").agg(*(F.sum(c).alias(c) for c in names))
+    total = inner.groupBy("stratum", "start").agg(*(F.sum(c).alias(c) for c in names))
     # The nearest share of a normal distribution spreads less than the whole.
     shrink = share / _chi2_below(_chi2(share, SIZE), SIZE + 2)
 
-    def estimates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scatters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
             out = []
             for r in x.itertuples(index=False):
-                center = np.array(r[2:2 + SIZE]) / r.n
+                center = np.array(r[3:3 + SIZE]) / r.n
                 scatter = np.zeros((SIZE, SIZE))
-                for (i, j), s in zip(pairs, r[2 + SIZE:], strict=True):
+                for (i, j), s in zip(pairs, r[3 + SIZE:], strict=True):
                     scatter[i, j] = scatter[j, i] = s / r.n - center[i] * center[j]
                 scatter = shrink * scatter + FLOOR ** 2 * np.eye(SIZE)
-                out.append((r.stratum, center.tolist(), np.linalg.inv(np.linalg.cholesky(scatter)).ravel().tolist()))
-            yield pd.DataFrame(out, columns=["stratum", "center", "whiten"])
+                root = np.linalg.cholesky(scatter)
+                out.append((r.stratum, r.start, center.tolist(), np.linalg.inv(root).ravel().tolist(), 2 * float(np.log(np.diag(root)).sum())))
+            yield pd.DataFrame(out, columns=["stratum", "start", "center", "whiten", "logdet"])
 
-    return settle(total.mapInPandas(estimates, "stratum string, center array<double>, whiten array<double>"))
+    return total.mapInPandas(scatters, FIT)
 
 
 def _chi2(p: float, n: int) -> float:

@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from starlens.llm import outliers
 
 from .helpers import ODD, documents
@@ -54,3 +56,42 @@ def test_odd_rows(spark):
     assert outliers.keep_usual(docs).columns == docs.columns
     assert [r.doc_id for r in outliers.keep_usual(docs).collect()] == [8]
     assert outliers.verdicts(docs.limit(0)).count() == 0
+
+
+def least_determinant(v, share, starts=40):
+    """The smallest scatter of a share of the vectors, from many random starts: its
+    logarithmic determinant, and the distances under it."""
+    draw, size, best = np.random.default_rng(0), v.shape[1], None
+    shrink = share / outliers._chi2_below(outliers._chi2(share, size), size + 2)
+    for _ in range(starts):
+        inside, last = draw.choice(len(v), size + 2, replace=False), np.inf
+        while True:
+            scatter = shrink * np.cov(v[inside].T, bias=True) + outliers.FLOOR ** 2 * np.eye(size)
+            away = v - v[inside].mean(0)
+            far = np.einsum("ij,jk,ik->i", away, np.linalg.inv(scatter), away)
+            now = np.linalg.slogdet(scatter)[1]
+            if len(inside) > size + 2:
+                if now > last - 1e-9:
+                    break
+                last = now
+            inside = np.argsort(far)[:int(np.ceil(share * len(v)))]
+        if best is None or now < best[0]:
+            best = now, np.sqrt(far)
+    return best
+
+
+def test_estimates_have_the_least_determinant(spark):
+    draw, wanted, rows = np.random.default_rng(3), {}, []
+    for name, junk, shift in (("clean", 0, 0), ("few", 40, 4), ("many", 90, 3)):
+        mixing = draw.normal(size=(outliers.SIZE, outliers.SIZE)) * 0.3
+        v = draw.normal(size=(400, outliers.SIZE)) @ mixing + 1
+        v[:junk] = draw.normal(size=(junk, outliers.SIZE)) * 0.05 + 1 + shift * draw.choice([-1, 1], outliers.SIZE)
+        wanted[name] = v, least_determinant(v, 0.75)
+        rows += [(name, x.tolist()) for x in v]
+    found = outliers.estimates(spark.createDataFrame(rows, "stratum string, v array<double>"), 0.75).collect()
+    assert len(found) == 3
+    for r in found:
+        v, (least, far) = wanted[r.stratum]
+        assert r.logdet < least + 0.3
+        own = np.sqrt((((v - np.array(r.center)) @ np.array(r.whiten).reshape(outliers.SIZE, -1).T) ** 2).sum(1))
+        assert np.corrcoef(own, far)[0, 1] > 0.98
