@@ -3,29 +3,33 @@
 Repositories with a known language are the training set; each repository is
 a bag of tokens from its short name, its topic tags and its whole
 description.  Tokens are counted per repository once and
-materialised; training is then two grouped counts over that bag.  Scoring joins each
-document's token counts to the per-token class weights and sums per
-(document, class), so no step gathers documents or the model on one
-machine.
+materialised; training is then a grouped count over that bag.  A token's weights for
+up to 16 languages share a row, so scoring joins each token of a document to one row
+instead of one per language, and sums those rows per document.  No step gathers
+documents or the model on one machine.
 
 With Laplace smoothing ``alpha``, the log-likelihood of class c is
 
     log prior(c) + n(doc) * log(alpha / Z(c)) + sum_t n(t, doc) * log((count(t, c) + alpha) / alpha)
 
 where Z(c) = tokens of c + alpha * vocabulary size.  The sum only has terms
-for tokens seen with c, which is exactly what the join yields.  For classes that
-share no token with a document it is empty, and their scores follow from the
-document's length alone; the best of them competes with the others.
+for tokens seen with c.  For classes that share no token with a document it is
+empty, and their scores follow from the document's length alone; the best of them
+competes with the others.
+
+Repositories are dealt to folds.  Each is judged by what the labeled repositories
+of all other folds teach: all counts minus those of its own fold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.session import checkpoint_root
 
 SMOOTHING = 1.0
+LANES = 16  # languages whose weights share a row
 
 
 def repo_tokens(repos: DataFrame) -> DataFrame:
@@ -41,8 +45,8 @@ def repo_tokens(repos: DataFrame) -> DataFrame:
     return words.unionByName(tags).where(~F.col("token").isin("", "#"))
 
 
-def token_bag(repos: DataFrame) -> DataFrame:
-    """``(id, language, token, k, n_tokens)``: how often each token occurs
+def token_bag(repos: DataFrame, fold: Column) -> DataFrame:
+    """``(id, fold, language, token, k, n_tokens)``: how often each token occurs
     in each repository and the repository's token count.
 
     Materialised once (reliable checkpoint) because training and scoring
@@ -51,153 +55,115 @@ def token_bag(repos: DataFrame) -> DataFrame:
     """
     checkpoint_root(repos.sparkSession)
     counted = repo_tokens(repos).groupBy("id", "language", "token").agg(F.count(F.lit(1)).alias("k"))
-    return (counted.withColumn("n_tokens", F.sum("k").over(Window.partitionBy("id")))
+    return (counted.withColumn("fold", fold)
+            .withColumn("n_tokens", F.sum("k").over(Window.partitionBy("id", "fold")))
             .checkpoint(eager=True))
 
 
-def _has_language() -> F.Column:
-    return F.col("language").isNotNull() & (F.col("language") != "")
+def _classes(docs: DataFrame, bag: DataFrame, tokens: DataFrame, alpha: float) -> DataFrame:
+    """What each fold's model knows of each language apart from its tokens:
+    ``(fold, language, block, lane, d_train, log_prior, log_unseen)``.
 
+    ``block`` and ``lane`` say which row and column hold the language's token
+    weights.  The vocabulary of a fold's model has every labeled token except those
+    seen only in that fold.
+    """
+    vocabulary = (tokens.groupBy(F.col("first_labeled").alias("fold"))
+                  .agg(F.count(F.lit(1)).alias("n_first"), F.count_if(F.col("first_labeled") == F.col("last_labeled")).alias("n_only")))
+    cells = (docs.groupBy("fold", "language").agg(F.count(F.lit(1)).alias("docs"))
+             .join(bag.groupBy("fold", "language").agg(F.sum("k").alias("tokens")), ["fold", "language"], "left")
+             .checkpoint(eager=True))
+    folds = (cells.select("fold").distinct().join(vocabulary.where("fold IS NOT NULL"), "fold", "left").na.fill(0)
+             .select("fold", (F.sum("n_first").over(Window.partitionBy()) - F.col("n_only")).alias("vocabulary")))
+    per_language = Window.partitionBy("language")
+    others = lambda column: F.sum(column).over(per_language) - F.coalesce(F.col(column), F.lit(0))
+    place = F.row_number().over(Window.orderBy("language")) - 1
+    return (cells.where("language IS NOT NULL").select("language").distinct()
+            .select("language", F.floor(place / LANES).alias("block"), (place % LANES).alias("lane"))
+            .join(folds)
+            .join(cells, ["fold", "language"], "left")
+            .withColumn("d_train", others("docs")).withColumn("t_train", F.coalesce(others("tokens"), F.lit(0)))
+            .where("d_train > 0")
+            .select("fold", "language", "block", "lane", "d_train",
+                    F.log(F.col("d_train") / F.sum("d_train").over(Window.partitionBy("fold"))).alias("log_prior"),
+                    F.log(F.lit(alpha) / (F.col("t_train") + F.lit(alpha) * F.col("vocabulary"))).alias("log_unseen"))
+            .checkpoint(eager=True))
 
-def train_on_bag(bag: DataFrame, docs: DataFrame, alpha: float = SMOOTHING) -> tuple[DataFrame, DataFrame]:
-    """Fit the classifier from the token bag of labeled repositories and the
-    labeled repositories themselves (``id, language``), which give the
-    priors.
 
-    Returns ``(classes, weights)``: per class its log prior and its log
-    weight for an unseen token, and per (token, class) the evidence weight
-    ``log((count + alpha) / alpha)``.
-    """
-    counts = bag.groupBy("token", "language").agg(F.sum("k").alias("n"))
-    vocabulary = bag.select("token").distinct().count()
-    totals = counts.groupBy("language").agg(F.sum("n").alias("tokens"))
-    everyone = Window.partitionBy()
-    classes = (docs.groupBy("language").agg(F.count(F.lit(1)).alias("docs"))
-               .join(totals, "language", "left")
-               .select("language",
-                       F.log(F.col("docs") / F.sum("docs").over(everyone)).alias("log_prior"),
-                       F.log(F.lit(alpha) / (F.coalesce(F.col("tokens"), F.lit(0))
-                                             + F.lit(alpha * vocabulary))).alias("log_unseen")))
-    weights = counts.select("token", "language",
-                            F.log((F.col("n") + F.lit(alpha)) / F.lit(alpha)).alias("weight"))
-    return classes, weights
-
-
-def _best(label: str, score: str) -> F.Column:
-    """The (label, score) with the highest score, ties to the smaller label."""
-    return F.min_by(F.struct(F.col(label).alias("label"), F.col(score).alias("score")),
-                    F.struct((-F.col(score)).alias("s"), F.col(label).alias("l")))
-
-
-def _decided(docs: DataFrame, bag: DataFrame, scored: DataFrame, classes: DataFrame) -> DataFrame:
-    """``docs`` (id, fold) with the language of the highest score, ties to the
-    smaller name, and that score.
-
-    ``scored`` has the classes that share tokens with a document; the scores of the
-    others are taken from the fold's list of classes.
+def _weights(bag: DataFrame, asked: DataFrame, classes: DataFrame, alpha: float) -> DataFrame:
+    """``(fold, token, block, w0, w1, ...)``: the evidence ``log((count + alpha) / alpha)``
+    of each token that ``asked`` holds, for each language of a block."""
+    lanes = range(LANES)
+    places = classes.select("language", "block", "lane").distinct()
+    own = (bag.join(places, "language").groupBy("fold", "token", "block")
+           .agg(*[F.sum(F.when(F.col("lane") == i, F.col("k")).otherwise(0)).alias(f"own{i}") for i in lanes]))
+    overall = own.groupBy("token", "block").agg(*[F.sum(f"own{i}").alias(f"all{i}") for i in lanes])
+    count = lambda i: F.col(f"all{i}") - F.coalesce(F.col(f"own{i}"), F.lit(0))
+    return (asked.select("fold", "token").distinct().join(overall, "token")
+            .join(own, ["fold", "token", "block"], "left")
+            .select("fold", "token", "block", *[F.log((count(i) + F.lit(alpha)) / F.lit(alpha)).alias(f"w{i}") for i in lanes]))
+
+
+def classified(repos: DataFrame, fold: Column, asked: Column, alpha: float = SMOOTHING) -> DataFrame:
+    """The most likely language of each repository for which ``asked`` holds, learned
+    from the labeled repositories of all other folds: ``(id, fold, language, guess,
+    score, majority)``.
+
+    ``fold`` and ``asked`` are expressions over id and language.  Ties go to the
+    smaller name.  ``majority`` is the most common language of the other folds.
     """
+    known = repos.where("language IS NULL OR language <> ''").select("id", "name", "language", "description", "topics")
+    docs = known.select("id", "language", fold.alias("fold"))
+    bag = token_bag(known, fold)
+    labeled_fold = F.when(F.col("language").isNotNull(), F.col("fold"))
+    tokens = bag.groupBy("token").agg(F.min(labeled_fold).alias("first_labeled"), F.max(labeled_fold).alias("last_labeled"),
+                                      F.min("fold").alias("first"), F.max("fold").alias("last")).checkpoint(eager=True)
+    classes = _classes(docs, bag, tokens, alpha)
+    # A token teaches a fold something only if another fold's labeled repositories have it too.
+    telling = bag.join(tokens.where("first_labeled IS NOT NULL AND first < last"), "token", "left_semi").checkpoint(eager=True)
+    asked_bag = telling.where(asked)
+
     rank = lambda score, language: F.struct((-score).alias("s"), language.alias("l"))
-    best = scored.groupBy("id").agg(F.min(rank(F.col("score"), F.col("language"))).alias("_best"))
-    lengths = bag.groupBy("id").agg(F.max("n_tokens").alias("n_tokens"))
-    tables = classes.groupBy("fold").agg(F.collect_list(F.struct("language", "log_prior", "log_unseen")).alias("_classes"))
+    collected = F.collect_list(F.struct("language", "lane", "log_prior", "log_unseen")).alias("_classes")
+    evidence = (asked_bag.select("id", "fold", "token", "k", "n_tokens")
+                .join(_weights(telling, asked_bag, classes, alpha), ["fold", "token"])
+                .groupBy("id", "fold", "block")
+                .agg(F.max("n_tokens").alias("n"), *[F.sum(F.col("k") * F.col(f"w{i}")).alias(f"w{i}") for i in range(LANES)])
+                .select("id", "fold", "block", "n", F.array(*[f"w{i}" for i in range(LANES)]).alias("_evidence")))
+    score = lambda c: c["log_prior"] + F.col("n") * c["log_unseen"] + F.get("_evidence", c["lane"])
+    best = (evidence.join(classes.groupBy("fold", "block").agg(collected), ["fold", "block"])
+            .select("id", "fold", F.array_min(F.transform("_classes", lambda c: rank(score(c), c["language"]))).alias("_best"))
+            .groupBy("id", "fold").agg(F.min("_best").alias("_best")))
+
+    lengths = bag.where(asked).groupBy("id", "fold").agg(F.max("n_tokens").alias("n_tokens"))
+    tables = classes.groupBy("fold").agg(collected, F.min(rank(F.col("d_train"), F.col("language"))).alias("_most"))
     n = F.coalesce(F.col("n_tokens"), F.lit(0))
     alone = F.array_min(F.transform("_classes", lambda c: rank(c["log_prior"] + n * c["log_unseen"], c["language"])))
-    picked = F.least(F.coalesce("_best", alone), F.coalesce(alone, "_best"))
-    return (docs.join(best, "id", "left").join(lengths, "id", "left").join(tables, "fold", "left")
-            .withColumn("_pick", picked)
-            .select(*docs.columns, F.col("_pick.l").alias("guess"), (-F.col("_pick.s")).alias("score")))
-
-
-def predict_from_bag(bag: DataFrame, ids: DataFrame, classes: DataFrame, weights: DataFrame) -> DataFrame:
-    """The most likely language of each repository in ``ids``:
-    ``(id, language, score)``, from its token bag."""
-    evidence = (bag.select("id", "token", "k", "n_tokens").join(weights, "token")
-                .groupBy("id", "language").agg(F.sum(F.col("k") * F.col("weight")).alias("evidence"),
-                                                F.max("n_tokens").alias("n_tokens")))
-    scored = (evidence.join(classes, "language")
-              .select("id", "language",
-                      (F.col("log_prior") + F.col("n_tokens") * F.col("log_unseen")
-                       + F.col("evidence")).alias("score")))
-    one = F.lit(0).alias("fold")
-    return (_decided(ids.select("id", one), bag, scored, classes.select("*", one))
-            .select("id", F.col("guess").alias("language"), "score"))
+    return (docs.where(asked).join(best, ["id", "fold"], "left").join(lengths, ["id", "fold"], "left").join(tables, "fold", "left")
+            .withColumn("_pick", F.least("_best", alone))
+            .select("id", "fold", "language", F.col("_pick.l").alias("guess"), (-F.col("_pick.s")).alias("score"),
+                    F.col("_most.l").alias("majority")))
 
 
 def language_inference(repos: DataFrame, alpha: float = SMOOTHING) -> DataFrame:
     """Predict the language of repositories that have none, learned from
     those that do: ``(id, name, predicted_language, score)``."""
-    bag = token_bag(repos.select("id", "name", "language", "description", "topics"))
-    labeled = repos.where(_has_language()).select("id", "language")
-    unlabeled = repos.where(F.col("language").isNull()).select("id", "name")
-    classes, weights = train_on_bag(bag.where(_has_language()), labeled, alpha)
-    guesses = predict_from_bag(bag.where(F.col("language").isNull()), unlabeled, classes, weights)
-    return (unlabeled.join(guesses, "id")
-            .select("id", "name", F.col("language").alias("predicted_language"), "score"))
+    missing = F.col("language").isNull()
+    guesses = classified(repos, missing.cast("int"), missing, alpha)
+    return (repos.where(missing).select("id", "name").join(guesses, "id")
+            .select("id", "name", F.col("guess").alias("predicted_language"), "score"))
 
 
 def cross_validated_predictions(repos: DataFrame, folds: int = 5, alpha: float = SMOOTHING) -> DataFrame:
     """K-fold cross-validated predictions for every labeled repository:
     ``(id, fold, language, guess, majority)``.
 
-    Repositories are assigned to ``folds`` folds by a hash of their id; each
-    is scored by the model trained on the other folds, so every labeled
-    repository is tested exactly once.  All folds are trained in one pass:
-    a fold's training counts are the total counts minus the fold's own
-    counts.  ``majority`` is the training folds' most common language.
+    Repositories are assigned to ``folds`` folds by a hash of their id, so every
+    labeled repository is tested exactly once, and all folds are trained in one pass.
     """
-    labeled = repos.where(_has_language()).select("id", "name", "language", "description", "topics")
     fold = F.pmod(F.xxhash64("id"), F.lit(folds)).cast("int")
-    docs = labeled.select("id", "language", fold.alias("fold"))
-    bag = token_bag(labeled).withColumn("fold", fold)
-
-    # Token counts overall and per fold; a fold's model uses the difference,
-    # needed only for tokens that occur in the fold's own repositories.
-    in_fold = bag.groupBy("fold", "token", "language").agg(F.sum("k").alias("n_fold"))
-    overall = in_fold.groupBy("token", "language").agg(F.sum("n_fold").alias("n_all"))
-    weights = (bag.select("fold", "token").distinct().join(overall, "token")
-               .join(in_fold, ["fold", "token", "language"], "left")
-               .withColumn("n", F.col("n_all") - F.coalesce(F.col("n_fold"), F.lit(0)))
-               .where(F.col("n") > 0)
-               .select("fold", "token", "language",
-                       F.log((F.col("n") + F.lit(alpha)) / F.lit(alpha)).alias("weight")))
-
-    # Per fold: each class's training repositories and tokens, and the
-    # training vocabulary (every token except those seen only in the fold).
-    token_folds = in_fold.groupBy("token").agg(F.count_distinct("fold").alias("_folds"),
-                                               F.min("fold").alias("_first"))
-    vocab_all = token_folds.count()
-    only_here = (token_folds.where(F.col("_folds") == 1).groupBy(F.col("_first").alias("fold"))
-                 .agg(F.count(F.lit(1)).alias("_only")))
-    class_docs = docs.groupBy("fold", "language").agg(F.count(F.lit(1)).alias("d_fold"))
-    class_tokens = in_fold.groupBy("fold", "language").agg(F.sum("n_fold").alias("t_fold"))
-    every_fold = F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold")
-    per_class = (class_docs.groupBy("language").agg(F.sum("d_fold").alias("d_all"))
-                 .join(class_tokens.groupBy("language").agg(F.sum("t_fold").alias("t_all")), "language", "left")
-                 .select("language", "d_all", "t_all", every_fold)
-                 .join(class_docs, ["fold", "language"], "left")
-                 .join(class_tokens, ["fold", "language"], "left")
-                 .join(F.broadcast(only_here), "fold", "left")
-                 .select("fold", "language",
-                         (F.col("d_all") - F.coalesce(F.col("d_fold"), F.lit(0))).alias("d_train"),
-                         (F.coalesce(F.col("t_all"), F.lit(0))
-                          - F.coalesce(F.col("t_fold"), F.lit(0))).alias("t_train"),
-                         (F.lit(vocab_all) - F.coalesce(F.col("_only"), F.lit(0))).alias("vocab"))
-                 .where(F.col("d_train") > 0))
-    classes = per_class.select(
-        "fold", "language", "d_train",
-        F.log(F.col("d_train") / F.sum("d_train").over(Window.partitionBy("fold"))).alias("log_prior"),
-        F.log(F.lit(alpha) / (F.col("t_train") + F.lit(alpha) * F.col("vocab"))).alias("log_unseen"))
-    majority = (classes.groupBy("fold").agg(_best("language", "d_train").alias("_m"))
-                .select("fold", F.col("_m.label").alias("majority")))
-
-    evidence = (bag.select("id", "fold", "token", "k", "n_tokens").join(weights, ["fold", "token"])
-                .groupBy("id", "fold", "language")
-                .agg(F.sum(F.col("k") * F.col("weight")).alias("evidence"), F.max("n_tokens").alias("n_tokens")))
-    scored = (evidence.join(classes, ["fold", "language"])
-              .select("id", "language", (F.col("log_prior") + F.col("n_tokens") * F.col("log_unseen")
-                                         + F.col("evidence")).alias("score")))
-    return (_decided(docs, bag, scored, classes).join(F.broadcast(majority), "fold", "left")
-            .select("id", "fold", "language", "guess", "majority"))
+    labeled = repos.where("language <> ''")
+    return classified(labeled, fold, F.lit(True), alpha).drop("score")
 
 
 def cross_validated_accuracy(repos: DataFrame, folds: int = 5, alpha: float = SMOOTHING) -> DataFrame:
