@@ -9,7 +9,7 @@ import numpy as np
 
 LINKS = 16  # of each vector on the upper layers; twice as many on the lowest
 BEAM = 48  # candidates that are kept while a vector is inserted
-BLOCK = 1024  # vectors that are inserted or searched together
+BLOCK = 1024  # vectors that are inserted or searched together; fewer if they are long or many
 TOP = 256  # a layer of so few vectors is searched whole
 STEP = 4  # candidates whose neighbours are looked at in one step
 
@@ -27,7 +27,7 @@ class SmallWorld:
         self.layers = [np.full((n, 2 * LINKS if i == 0 else LINKS), -1, np.int32) for i, n in enumerate(sizes)]
         done = 0
         while done < len(vectors):  # blocks grow with the graph that they are searched in
-            end = min(len(vectors), done + min(BLOCK, max(done, 64)))
+            end = min(len(vectors), done + min(self.block, max(done, 64)))
             self._insert(done, end)
             done = end
 
@@ -38,6 +38,12 @@ class SmallWorld:
         world.vectors, world.top, world.layers = vectors.astype(np.float32), top, layers
         return world
 
+    @property
+    def block(self) -> int:
+        """Vectors whose candidates and visited places fit into some hundred megabytes."""
+        n, length = self.vectors.shape
+        return max(16, min(BLOCK, (1 << 16) // length, (1 << 28) // n))
+
     def _insert(self, start: int, end: int) -> None:
         new = np.arange(start, end)
         own = self.vectors[start:end] @ self.vectors[start:end].T
@@ -62,9 +68,9 @@ class SmallWorld:
             back = np.full((len(nodes), layer.shape[1]), -1, np.int32)
             few = rank < layer.shape[1]
             back[np.repeat(np.arange(len(nodes)), count)[few], rank[few]] = source[few]
-            for i in range(0, len(nodes), BLOCK):
-                some = nodes[i:i + BLOCK]
-                layer[some] = self._choose(self.vectors[some], np.hstack([layer[some], back[i:i + BLOCK]]), layer.shape[1], layer.shape[1])
+            for i in range(0, len(nodes), self.block):
+                some = nodes[i:i + self.block]
+                layer[some] = self._choose(self.vectors[some], np.hstack([layer[some], back[i:i + self.block]]), layer.shape[1], layer.shape[1])
 
     def _choose(self, queries: np.ndarray, near: np.ndarray, most: int, width: int) -> np.ndarray:
         """Up to ``most`` of the candidates: the nearest first, but none that is nearer
@@ -97,6 +103,9 @@ class SmallWorld:
         """The nearest vectors that a beam of this width finds for each query, and their
         likeness, by falling likeness.  depth: the layer to search; among: only the
         first so many vectors are linked yet."""
+        if len(queries) > self.block:
+            parts = [self.search(queries[i:i + self.block], beam, depth, among) for i in range(0, len(queries), self.block)]
+            return np.vstack([ids for ids, _ in parts]), np.vstack([like for _, like in parts])
         top = min(self.top, among or len(self.vectors))
         found = np.argmax(queries @ self.vectors[:top].T, axis=1)[:, None].astype(np.int32)
         for i in reversed(range(depth, len(self.layers))):

@@ -40,3 +40,12 @@ def test_odd_vectors(spark):
     assert found == [(0, 4, 1), (1, 4, 1), (2, 4, 1), (2, 4, 1), *((i, 0, i) for i in range(3, 11)), (11, 4, 1)]
     assert near_vectors(table.limit(0)).count() == 0
     assert components([1, 2], lambda a, b: False) == {1: 1, 2: 2}
+
+
+def test_long_vectors_in_double_precision(spark):
+    random = np.random.default_rng(3)
+    x = random.standard_normal((300, 1536))
+    x[100:200] = x[:100] + 0.3 * random.standard_normal((100, 1536))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()}
+    assert found == {i: (int(i < 200), i - 100 if 100 <= i < 200 else i) for i in range(300)}
