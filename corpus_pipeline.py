@@ -3,10 +3,18 @@
 ``run`` applies STAGES in order to a folder's documents.  Every stage gets what
 the one before it kept; each result is written before the next stage reads it, so
 a lost executor or a restart never goes back further than one stage.
+
+Documents without text, or with an empty one, have too few words and go in the first
+stage.  Missing languages, sources and ids count as values of their own.  Of repeated
+rows one stays, of rows that share an id but not their text each stands for itself.
+Long texts are handled whole.  Further columns are handed on as they are, whatever
+their names.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +23,13 @@ from starlens.llm.tokens import token_count
 from starlens.session import scratch_path
 
 
+def _apart(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of the documents after a step that adds columns of its own: while it
+    runs, columns that it doesn't read have names that it doesn't use."""
+    names = {c: c if c in ("doc_id", "text", "lang", "source") else f"handed_on_{i}" for i, c in enumerate(docs.columns)}
+    return step(docs.withColumnsRenamed(names)).select(*(F.col(new).alias(old) for old, new in names.items()))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the plain limits or are outliers of their language
     and source."""
@@ -24,7 +39,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus; a document of which nothing is
     left goes."""
-    left = line_runs.remove_repeated_lines(docs).where("removed = 0 or text rlike '[^ \\t-\\r]'")
+    left = _apart(docs, lambda d: line_runs.remove_repeated_lines(d).where("removed = 0 or text rlike '[^ \\t-\\r]'"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -35,7 +50,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources; every document stays at least once."""
-    return mixing.mix(docs, mixing.words()).select(docs.columns)
+    return _apart(docs, lambda d: mixing.mix(d, mixing.words()))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
