@@ -83,3 +83,10 @@ def test_similar_repositories_equal_all_pairs(spark):
     assert len(wanted) > 200 and any(len(rows[a][7]) > 500 for a, *_ in wanted)
     assert sorted(map(tuple, found)) == wanted
     assert similar.renamed_repositories(spark.createDataFrame([], COMPACT_REPO)).collect() == []
+
+
+def test_similar_repositories_are_joined_without_broadcasts(spark):
+    rows = [(i, f"n{i}", "Go", 2020, None, 1, 1, f"one two three four {i % 3} more words", None, None, None) for i in range(9)]
+    found = similar.renamed_repositories(spark.createDataFrame(rows, COMPACT_REPO))
+    assert len(found.collect()) == 9
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
